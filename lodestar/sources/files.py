@@ -22,9 +22,9 @@ def crawl_rule(path: Column, name_contains: str = "md") -> Column:
 def crawl_documents(spark: SparkSession, root: str, name_contains: str = "md") -> DataFrame:
     """Walk a folder tree recursively into (key, file_name, document), one row per matching file.
 
-    The key is the MD5 of the path relative to ``root``; the text is read whole and unchanged,
-    empty files included. Spark's file reader skips names starting with '_' or '.', as the crawl
-    rule does.
+    The key is the MD5 of the path relative to ``root``; the text is read whole and unchanged.
+    Spark's file reader skips names starting with '_' or '.', as the crawl rule does, and does
+    not list zero-length files, so empty files yield no document here.
     """
     raw = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
            .option("pathGlobFilter", f"*{name_contains}*").load(root))
