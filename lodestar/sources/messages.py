@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.sources.tables import SCHEMAS, read_table, table_path
+from lodestar.sources.tables import SCHEMAS, read_table
 
 RECORD_KEY = ["topic", "kafka_partition", "msg_offset"]
 
@@ -37,9 +37,15 @@ def stream_message_files(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table's Parquet file read as a stream from its beginning."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's Parquet file(s) read as a stream from the beginning.
+
+    Stream sources watch a folder; the file-name filter picks this table's files in it.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(tables_dir)
 
 
 def read_bus(spark: SparkSession, bootstrap: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:
