@@ -39,15 +39,16 @@ def _escape(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in s)
 
 
-def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int = 1 << 20,
+def compact_files(spark: SparkSession, src: DataFrame | str, dst: str, target_bytes: int = 1 << 20,
                   fmt: str = "parquet") -> int:
-    """Rewrite the files under ``src`` as files of about ``target_bytes`` each under ``dst``.
+    """Rewrite the files under ``src`` (a folder, or a DataFrame reading it) as files of at most
+    about ``target_bytes`` each under ``dst``.
 
-    The row count and an estimate of the uncompressed row bytes set the number of output files;
-    encoded files come out smaller than that estimate. The source is only read. Returns the
-    number of output partitions.
+    The row count and an estimate of the uncompressed row bytes set the number of output files
+    and the rows per file; encoded files come out smaller than that estimate. The source files
+    are only read. Returns the number of output partitions.
     """
-    df = spark.read.format(fmt).load(src)
+    df = spark.read.format(fmt).load(src) if isinstance(src, str) else src
     size = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns)
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")).first()
     parts = max(1, math.ceil(stats["b"] / target_bytes))
