@@ -48,3 +48,14 @@ def letter_terms(value: Column) -> Column:
         return F.when(run.rlike(r"^\p{IsHan}{2,}$"), bigrams).otherwise(F.array(run))
 
     return F.coalesce(F.flatten(F.transform(runs, expand)), F.array().cast("array<string>"))
+
+
+def split_fields(value: Column, sep: str, names: list[str]) -> list[Column]:
+    """Fields of a line cut at a literal separator, named in order; missing fields are null."""
+    parts = F.split(value, _quote(sep), -1)
+    return [F.get(parts, i).alias(name) for i, name in enumerate(names)]
+
+
+def _quote(literal: str) -> str:
+    """A regular expression matching ``literal`` exactly."""
+    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in literal)
