@@ -53,8 +53,13 @@ def co_rated_pairs(per_user_item: DataFrame, value: str | None = None) -> DataFr
     Output: (userid, item_i, item_j[, x_i, x_j]).
     """
     cols = ["userid", "itemid"] + ([value] if value else [])
-    left = per_user_item.select(*cols)
-    right = per_user_item.select(*cols)
+    # The self-join multiplies rows by the basket size, so the input is spread by user over the
+    # configured shuffle partitions explicitly; AQE would otherwise coalesce this small input
+    # into a few tasks that then do all of the expansion.
+    parts = int(per_user_item.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = per_user_item.select(*cols).repartition(parts, "userid")
+    left = spread
+    right = spread
     left = left.select("userid", F.col("itemid").alias("item_i"),
                        *([F.col(value).alias("x_i")] if value else []))
     right = right.select("userid", F.col("itemid").alias("item_j"),
@@ -143,13 +148,20 @@ def recommend(sim: DataFrame, prefs: DataFrame) -> DataFrame:
     """(userid, itemid, pref): sum over the user's preference rows of pref * sim(i, j), for items
     j the user has no row for. Null similarities add nothing; scores are not normalised."""
     user_item = prefs.groupBy("userid", "itemid").agg(F.sum("pref").alias("r"))
+    parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each edge fans out to every user of its item; spreading edges over the configured
+    # partitions keeps that expansion evenly parallel instead of in a few coalesced tasks.
     edges = sim.where(F.col("similarity").isNotNull()).select(
-        F.col("item_i").alias("itemid"), F.col("item_j"), "similarity")
-    scores = (user_item.join(edges, "itemid")
-              .groupBy("userid", F.col("item_j").alias("itemid"))
-              .agg(F.sum(F.col("r") * F.col("similarity")).alias("pref")))
-    rated = user_item.select("userid", "itemid")
-    return scores.join(rated, ["userid", "itemid"], "left_anti")
+        F.col("item_i").alias("itemid"), F.col("item_j"), "similarity").repartition(parts, "itemid")
+    terms = user_item.join(edges, "itemid").select(
+        "userid", F.col("item_j").alias("itemid"), (F.col("r") * F.col("similarity")).alias("term"),
+        F.lit(False).alias("rated"))
+    # Rated pairs join the same aggregation as markers, so excluding them costs no extra join
+    # over the (large) stream of terms.
+    marks = user_item.select("userid", "itemid", F.lit(None).cast("double").alias("term"), F.lit(True).alias("rated"))
+    scored = terms.unionByName(marks).groupBy("userid", "itemid").agg(
+        F.sum("term").alias("pref"), F.max("rated").alias("rated"))
+    return scored.where(~F.col("rated") & F.col("pref").isNotNull()).drop("rated")
 
 
 def with_titles(recs: DataFrame, movies: DataFrame, cols: list[str]) -> DataFrame:
