@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +50,16 @@ def compact_files(spark: SparkSession, src: DataFrame | str, dst: str, target_by
     are only read. Returns the number of output partitions.
     """
     df = spark.read.format(fmt).load(src) if isinstance(src, str) else src
-    size = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns)
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")).first()
-    parts = max(1, math.ceil(stats["b"] / target_bytes))
-    per_file = max(1, math.ceil(stats["n"] / parts))
-    (df.repartition(parts).write.mode("errorifexists").option("maxRecordsPerFile", per_file)
-     .format(fmt).save(dst))
+    # Opening many tiny files dominates; the rows are kept after the sizing pass so the files are
+    # opened once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        size = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns)
+        stats = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")).first()
+        parts = max(1, math.ceil(stats["b"] / target_bytes))
+        per_file = max(1, math.ceil(stats["n"] / parts))
+        (df.repartition(parts).write.mode("errorifexists").option("maxRecordsPerFile", per_file)
+         .format(fmt).save(dst))
+    finally:
+        df.unpersist()
     return parts
