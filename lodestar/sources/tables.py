@@ -81,6 +81,11 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool
     return cast_to_schema(text.csv(path), schema)
 
 
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
+    """Write delimited text that :func:`read_delimited` reads back unchanged (quotes doubled)."""
+    df.write.option("sep", sep).option("header", header).option("escape", '"').csv(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, column ``value``."""
     return spark.read.text(path)

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 _ALERT_STATE = ("parts array<int>, offsets array<bigint>, times array<bigint>, thresholds array<int>, "
@@ -113,6 +114,6 @@ def _running_fn(order: list[str], key_col: str, out: str):
 def running_count_stream(stream: DataFrame, key: str, order: list[str], out: str = "n") -> DataFrame:
     """Each row with its key's count so far (state: one number per key); rows of one micro-batch
     are numbered in ``order``, batches in arrival order."""
-    schema = stream.schema.add(out, "bigint")
+    schema = T.StructType([*stream.schema.fields, T.StructField(out, T.LongType())])
     return stream.groupBy(key).applyInPandasWithState(
         _running_fn(order, key, out), schema, "n bigint", "append", GroupStateTimeout.NoTimeout)
