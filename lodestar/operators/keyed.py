@@ -54,9 +54,10 @@ def delete_cells(cells: DataFrame, row_prefix: str | None = None, columns: list[
         drop = drop | ((F.col("family") == fam) & (F.col("qualifier") == qual))
     out = cells
     if family_at_latest is not None:
-        w = Window.partitionBy("row_key")
-        latest = F.max(F.when(F.col("family") == family_at_latest, F.col("version"))).over(w)
-        out = out.withColumn("__latest", latest)
+        # Per-row maximum by a partial aggregate joined back (a wide row is not sorted in one task).
+        latest = (cells.where(F.col("family") == family_at_latest).groupBy("row_key")
+                  .agg(F.max("version").alias("__latest")))
+        out = out.join(latest, "row_key", "left")
         drop = drop | ((F.col("family") == family_at_latest) & (F.col("version") == F.col("__latest")))
     kept = out.where(~F.coalesce(drop, F.lit(False)))
     return kept.select(*cells.columns)

@@ -6,11 +6,12 @@ Records are de-duplicated by (topic, kafka_partition, msg_offset) before any cou
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions import text, times
+from lodestar.functions import times
 from lodestar.operators import lookup, sequences, words
 from lodestar.session import use_utc
 from lodestar.sources.messages import read_messages, topic_records
@@ -81,7 +82,7 @@ def windowed_word_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sql_tumbling_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts of cleaned tokens, written as a SQL tumbling-window query."""
     toks = words.explode_words(_lines(spark, tables_dir), "value", "clean", ["produced_at"])
-    view = "lodestar_clean_tokens"
+    view = f"lodestar_clean_tokens_{uuid.uuid4().hex[:8]}"
     toks.createOrReplaceTempView(view)
     return spark.sql(f"""
         SELECT window.start AS window_start, window.end AS window_end, word, count(*) AS num
@@ -124,7 +125,6 @@ def cumulative_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = _log_events(spark, tables_dir)
     steps = logs.groupBy("word", F.window("event_time", "5 minutes").alias("w")).agg(F.count(F.lit(1)).alias("c"))
     steps = steps.select("word", F.to_date(F.col("w.start")).alias("day"), F.col("w.end").alias("step_end"), "c")
-    from pyspark.sql import Window
     w = Window.partitionBy("word", "day").orderBy("step_end").rowsBetween(Window.unboundedPreceding, 0)
     return steps.select("word", "day", "step_end", F.sum("c").over(w).cast("bigint").alias("total"))
 

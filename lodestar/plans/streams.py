@@ -11,14 +11,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lodestar.functions import text
 from lodestar.operators import words as wordops
 from lodestar.plans.messaging import parse_logs
 from lodestar.session import use_utc, work_dir
 from lodestar.sources import snapshots
-from lodestar.sources.messages import distinct_records, stream_table, topic_records
+from lodestar.sources.messages import stream_table, topic_records
 from lodestar.sources.paged import append_by_position, read_pages
 from lodestar.sources.tables import read_table
 from lodestar.streaming import changes, fanout, windows

@@ -1,9 +1,7 @@
-import datetime as dt
 
 from pyspark.sql import functions as F
 
 from lodestar.plans import alerting, messaging
-from lodestar.sources.tables import SCHEMAS
 from lodestar.streaming import stateful
 from lodestar.streaming.runner import run_to_end
 
