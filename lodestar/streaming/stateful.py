@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from lodestar.streaming.runner import run_to_end, with_trigger
+
 _ALERT_STATE = ("parts array<int>, offsets array<bigint>, times array<bigint>, thresholds array<int>, "
                 "window_end bigint")
 ALERT_OUTPUT = ("kafka_partition int, msg_offset bigint, word string, event_time timestamp, flag int, "
@@ -117,3 +119,66 @@ def running_count_stream(stream: DataFrame, key: str, order: list[str], out: str
     schema = T.StructType([*stream.schema.fields, T.StructField(out, T.LongType())])
     return stream.groupBy(key).applyInPandasWithState(
         _running_fn(order, key, out), schema, "n bigint", "append", GroupStateTimeout.NoTimeout)
+
+
+def run_republish(counted: DataFrame, value: str, out: str, checkpoint: str, fmt: str = "text",
+                  options: dict | None = None, trigger: dict | None = None):
+    """Publish one text column of a stream: ``fmt='kafka'`` with bus options, or a text folder."""
+    writer = (counted.select(F.col(value).alias("value")).writeStream.format(fmt)
+              .option("checkpointLocation", checkpoint))
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    if fmt != "kafka":
+        writer = writer.option("path", out)
+    return run_to_end(with_trigger(writer, trigger).start())
+
+
+_PAIR_STATE = "ts array<bigint>, ids array<bigint>, bad array<boolean>, last_ts bigint, last_id bigint, last_bad boolean"
+PAIR_OUTPUT = "login_id bigint, first_login_id bigint, user_id bigint, login_at timestamp"
+
+
+def _pairs_fn(within_us: int):
+    def fn(key, batches, state):
+        user = key[0]
+        if state.exists:
+            ts, ids, bad, last_ts, last_id, last_bad = state.get
+            ts, ids, bad = list(ts), list(ids), list(bad)
+        else:
+            ts, ids, bad, last_ts, last_id, last_bad = [], [], [], None, None, None
+        for pdf in batches:
+            ts += pdf["us"].astype("int64").tolist()
+            ids += pdf["login_id"].astype("int64").tolist()
+            bad += pdf["bad"].astype(bool).tolist()
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        order = sorted(range(len(ts)), key=lambda i: (ts[i], ids[i]))
+        done = [i for i in order if ts[i] <= watermark_us]
+        rest = [i for i in order if ts[i] > watermark_us]
+        out = []
+        for i in done:
+            if last_bad and bad[i] and ts[i] - last_ts < within_us:
+                out.append((ids[i], last_id, user, _to_ts(ts[i])))
+            last_ts, last_id, last_bad = ts[i], ids[i], bad[i]
+        state.update(([ts[i] for i in rest], [ids[i] for i in rest], [bad[i] for i in rest], last_ts, last_id, last_bad))
+        if rest:
+            state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs() + 1, min(ts[i] for i in rest) // 1000 + 1))
+        elif last_ts is not None:
+            # Keep the last login until rows that could follow it within the limit are final.
+            state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs() + 1, (last_ts + within_us) // 1000 + 1))
+        if state.hasTimedOut and not rest and last_ts is not None and last_ts + within_us <= watermark_us:
+            state.remove()
+        yield pd.DataFrame(out, columns=["login_id", "first_login_id", "user_id", "login_at"])
+    return fn
+
+
+def consecutive_failures_stream(logins: DataFrame, failure, delay: str = "10 seconds", within_ms: int = 1000) -> DataFrame:
+    """Per user, neighbouring failed logins less than ``within_ms`` apart, on a stream.
+
+    Logins are buffered in keyed state until the watermark (max time - ``delay``) makes them
+    final, then processed in (time, id) order with the user's previous final login carried in
+    state, so the result matches the batch job for rows that are not late.
+    """
+    prepared = (logins.withWatermark("login_at", delay).dropDuplicates(["login_id", "login_at"])
+                .select("user_id", "login_id", "login_at", F.unix_micros("login_at").alias("us"),
+                        F.coalesce(failure, F.lit(False)).alias("bad")))
+    return prepared.groupBy("user_id").applyInPandasWithState(
+        _pairs_fn(within_ms * 1000), PAIR_OUTPUT, _PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout)
