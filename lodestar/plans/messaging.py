@@ -253,7 +253,7 @@ UNION ALL SELECT word, window_start::TIMESTAMPTZ, true, c FROM c"""
 CUMULATIVE_DAY_COUNTS_SQL = f"""WITH {_LOGS_SQL},
 s AS (SELECT word, time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS step_end,
   CAST(time_bucket(INTERVAL 5 MINUTE, event_time) AS DATE) AS day, count(*) AS c FROM ev GROUP BY 1, 2, 3)
-SELECT word, day, step_end::TIMESTAMPTZ AS step_end, sum(c) OVER (PARTITION BY word, day ORDER BY step_end) AS total FROM s"""
+SELECT word, day, step_end::TIMESTAMPTZ AS step_end, CAST(sum(c) OVER (PARTITION BY word, day ORDER BY step_end) AS BIGINT) AS total FROM s"""
 NORMALIZE_EVENT_TIMES_SQL = f"""WITH {_TIMED_SQL}
 SELECT topic, kafka_partition, msg_offset, ts, strftime(ts, '%Y-%m-%d %H:%M:%S.%g') AS ts_text, epoch_ms(ts) AS epoch_ms FROM t"""
 REPAIR_CLOCK_SKEW_SQL = f"""WITH {_TIMED_SQL}
