@@ -19,6 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.lookup import enrich_lookup
+from lodestar.operators.skew import join_with_salting_if_needed
+
+# Largest number of item pairs one (user, salt) group of the pair expansion emits.
+PAIRS_PER_TASK = 20_000_000
+# Largest number of a single item's users handled by one (item, salt) group when scoring.
+USERS_PER_TASK = 200_000
 
 
 def to_preferences(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
@@ -53,18 +59,18 @@ def co_rated_pairs(per_user_item: DataFrame, value: str | None = None) -> DataFr
     Output: (userid, item_i, item_j[, x_i, x_j]).
     """
     cols = ["userid", "itemid"] + ([value] if value else [])
-    # The self-join multiplies rows by the basket size, so the input is spread by user over the
-    # configured shuffle partitions explicitly; AQE would otherwise coalesce this small input
-    # into a few tasks that then do all of the expansion.
+    # The self-join multiplies rows by the basket size. The input is spread by user over the
+    # configured shuffle partitions explicitly (AQE would otherwise coalesce this small input into
+    # a few tasks), and users with very large baskets are split over several tasks by salting.
     parts = int(per_user_item.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = per_user_item.select(*cols).repartition(parts, "userid")
-    left = spread
-    right = spread
-    left = left.select("userid", F.col("itemid").alias("item_i"),
-                       *([F.col(value).alias("x_i")] if value else []))
-    right = right.select("userid", F.col("itemid").alias("item_j"),
-                         *([F.col(value).alias("x_j")] if value else []))
-    return left.join(right, "userid").where(F.col("item_i") < F.col("item_j"))
+    left = spread.select("userid", F.col("itemid").alias("item_i"),
+                         *([F.col(value).alias("x_i")] if value else []))
+    right = spread.select("userid", F.col("itemid").alias("item_j"),
+                          *([F.col(value).alias("x_j")] if value else []))
+    sizes = per_user_item.groupBy("userid").agg(F.count(F.lit(1)).alias("n"))
+    return join_with_salting_if_needed(left, right, "userid", sizes, F.col("n") * F.col("n"), PAIRS_PER_TASK,
+                                       F.col("item_i") < F.col("item_j"))
 
 
 def item_pair_counts(prefs: DataFrame) -> DataFrame:
@@ -153,7 +159,9 @@ def recommend(sim: DataFrame, prefs: DataFrame) -> DataFrame:
     # partitions keeps that expansion evenly parallel instead of in a few coalesced tasks.
     edges = sim.where(F.col("similarity").isNotNull()).select(
         F.col("item_i").alias("itemid"), F.col("item_j"), "similarity").repartition(parts, "itemid")
-    terms = user_item.join(edges, "itemid").select(
+    # An item rated by very many users is split over several tasks; its edges are copied to each.
+    users = user_item.groupBy("itemid").agg(F.count(F.lit(1)).alias("n"))
+    terms = join_with_salting_if_needed(user_item, edges, "itemid", users, F.col("n"), USERS_PER_TASK).select(
         "userid", F.col("item_j").alias("itemid"), (F.col("r") * F.col("similarity")).alias("term"),
         F.lit(False).alias("rated"))
     # Rated pairs join the same aggregation as markers, so excluding them costs no extra join
