@@ -78,7 +78,7 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     "preferences_from_ratings", "user_baskets", "item_pair_counts", "cooccurrence_similarity",
     "cosine_similarity", "euclidean_similarity", "association_rules", "item_recommendations",
     "item_recommendations_cosine", "item_recommendations_euclidean", "recommendation_preview",
-    "user_top_recommendations", "daily_recommendation_partition"])
+    "user_top_recommendations", "daily_recommendation_partition", "item_neighbours"])
 def test_against_sql(spark, sf001, name):
     sql = getattr(jobs, {"preferences_from_ratings": "PREFERENCES_SQL"}.get(name, name.upper() + "_SQL"))
     assert_same(getattr(jobs, name)(spark, sf001), sf001, sql)
