@@ -20,6 +20,7 @@ def _cells(spark, rows):
 
 
 def test_history_limit_counts_per_family(spark):
+    # Made-up cells of one row.
     cells = _cells(spark, [("r", "info", "age", 1, "30"), ("r", "info", "age", 2, "31"), ("r", "info", "name", 3, "x")])
     got = [(r.qualifier, r.version) for r in keyed.cell_history(cells, 2).orderBy("pos").collect()]
     assert got == [("age", 2), ("age", 1)]

@@ -4,6 +4,7 @@ from lodestar.operators.graph import NoConvergence, connected_components
 
 
 def test_small_graph_with_isolated_vertex(spark):
+    # Made-up graph: one five-vertex component, a self link, a reversed repeat and a lone vertex.
     vertices = spark.createDataFrame([(i,) for i in range(1, 7)], "id long")
     edges = spark.createDataFrame([(1, 3), (2, 3), (3, 4), (3, 5), (4, 5), (5, 5), (4, 3)], "src long, dst long")
     got = {r.id: r.component for r in connected_components(vertices, edges).collect()}

@@ -21,6 +21,7 @@ def test_against_sql(spark, sf001, name):
 
 
 def test_tokenizers_on_odd_text(spark):
+    # Made-up text lines with edge spaces, tabs, dots, accents and CJK.
     rows = [("  a  b. ",), ("",), ("x\ty . z",), ("Ünï CJK漢字 abc12def",)]
     df = spark.createDataFrame(rows, "v string")
     got = df.select(text.space_tokens(F.col("v")).alias("s"), text.clean_tokens(F.col("v")).alias("c"),

@@ -5,6 +5,7 @@ from lodestar.operators import recommend as rec
 from lodestar.plans import recommendation as jobs
 from tests.oracle import assert_same
 
+# Made-up ratings of four users on three items.
 SMALL = [("u1", "a", 5.0), ("u1", "b", 3.0), ("u2", "a", 4.0), ("u2", "b", 1.0), ("u2", "c", 2.0),
          ("u3", "a", 1.0), ("u4", "c", 5.0)]
 IDS = {"u1": 1, "u2": 2, "u3": 3, "u4": 4, "a": 10, "b": 20, "c": 30}

@@ -11,6 +11,7 @@ from lodestar.sources.tables import SCHEMAS, read_delimited, read_table, write_d
 
 
 def test_libsvm_round_trip(spark, scratch):
+    # Made-up labelled vectors.
     df = spark.createDataFrame([(1.0, [0.0, 2.5, 0.0]), (0.0, [1.0, 0.0, 3.0])], "label double, features array<double>")
     write_libsvm(df, scratch + "/svm")
     back = read_libsvm(spark, scratch + "/svm", 3).collect()

@@ -15,6 +15,7 @@ def test_against_sql(spark, sf001, name):
 
 
 def test_weighted_summary_small(spark):
+    # Made-up vectors and weights.
     df = spark.createDataFrame([([2.0, 3.0, 5.0], 1.0), ([4.0, 6.0, 7.0], 2.0), ([1.0, 1.0, 1.0], None)],
                                "f array<double>, w double")
     got = {r.dim: r for r in stats.weighted_summary(df, "f", "w").collect()}
