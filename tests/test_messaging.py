@@ -69,3 +69,14 @@ def test_early_fire_counts_partials(spark, scratch):
     spark.createDataFrame(rows, SCHEMAS["messages"]).write.parquet(scratch + "/messages.parquet")
     got = sorted((r.final, r.total) for r in jobs.early_fire_window_counts(spark, scratch).collect())
     assert got == [(False, 10), (False, 20), (True, 25)]
+
+
+def test_running_range_sum_matches_plain_window(spark):
+    # Made-up keyed values with tied times inside and across buckets.
+    from pyspark.sql import Window
+    rows = [("a", t // 2, float(t)) for t in range(30)] + [("b", 5, 1.5), ("b", 5, 2.5), ("b", 9, None)]
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    got = sequences.running_count(df, ["k"], ["t"], F.floor(F.col("t") / 4), out="s", ties_share=True, value="v")
+    w = Window.partitionBy("k").orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.withColumn("s", F.sum("v").over(w))
+    assert got.select("k", "t", "v", "s").exceptAll(want).count() == 0 and got.count() == want.count()
