@@ -97,8 +97,8 @@ class Passages:
         norm2 = mass[ends] - mass[starts]
         # No cosine exceeds the share of a window's weight that lies in the passages' vocabulary.
         likely = np.flatnonzero((shared[ends] - shared[starts]) >= COSINE ** 2 * norm2)
-        for at in range(0, len(likely), 4096):
-            some = likely[at:at + 4096]
+        for at in range(0, len(likely), 1024):
+            some = likely[at:at + 1024]
             length = ends[some] - starts[some]
             begin = np.cumsum(length) - length
             index = np.repeat(starts[some] - begin, length) + np.arange(length.sum())

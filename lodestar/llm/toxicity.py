@@ -140,7 +140,7 @@ def fit_texts(texts: list[bytes], toxic: list[bool]) -> ToxicityModel:
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, max_rows: int = 9000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, max_rows: int = 7000) -> ToxicityModel:
     """A model of up to about ``max_rows`` documents labelled in ``toxic``, outside the held-out fold."""
     sample = labelled_sample(docs, labels, "toxic", folds, held_out, max_rows).where("text IS NOT NULL").toArrow().sort_by("doc_id")
     return fit_texts([x.encode() for x in sample["text"].to_pylist()], [x == 1 for x in sample["label"].to_pylist()])
