@@ -29,9 +29,9 @@ DEPTH = 5
 EDGE = 0xFF
 SMOOTHING = 0.1
 MAX_FREQUENT = 1_000_000
-MAX_RUNS = 1_500_000
+MAX_RUNS = 1_000_000
 #: Different keys that a task counts in memory before it hands them on.
-MOST_HELD = 4_000_000
+MOST_HELD = 1_500_000
 
 
 def runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +85,7 @@ class RunTable:
     """Numbers by 64-bit key, read for many keys at once by open addressing."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        self.bits = max(4, int(2 * len(keys)).bit_length())
+        self.bits = max(4, int(1.5 * len(keys)).bit_length())
         self.keys, self.values = np.zeros(1 << self.bits, np.int64), np.zeros(1 << self.bits, np.float32)
         slot, left = self._slots(keys), np.arange(len(keys))
         while len(left):
