@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Characters at or below U+0020 at either end of a piece (what a JVM trim removes).
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # A maximal run of Han characters, or a maximal run of other letters.
-_LETTER_RUN = r"\p{IsHan}+|[\p{L}&&[^\p{IsHan}]]+"
+_LETTER_RUN = r"[\p{IsHan}&&\p{L}]+|[\p{L}&&[^\p{IsHan}]]+"
 
 
 def space_tokens(value: Column) -> Column:

@@ -39,13 +39,13 @@ def log_time_field(value: Column) -> Column:
 
 def parse_log_time(field: Column) -> Column:
     """Exactly ``yyyyMMdd HH:mm:ss`` and a real date-time (session zone), else null."""
-    shaped = field.rlike(r"^[0-9]{8} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    shaped = field.rlike(r"^[0-9]{8} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     return F.when(shaped, F.try_to_timestamp(field, F.lit(LOG_TIME_FORMAT)))
 
 
 def digits_to_millis(field: Column) -> Column:
     """One or more ASCII digits read as a long; null otherwise or on overflow."""
-    return F.when(field.rlike(r"^[0-9]+$"), field.try_cast("bigint"))
+    return F.when(field.rlike(r"^[0-9]+\z"), field.try_cast("bigint"))
 
 
 def millis_to_timestamp(ms: Column) -> Column:

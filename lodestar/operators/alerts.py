@@ -48,7 +48,7 @@ def flag_by_threshold(alerts: DataFrame, key: str, ts: str, order: list[str], si
 
 def released_at(flagged: DataFrame, key: str, ts: str, order: list[str]) -> DataFrame:
     """Flags 1 and 2 are released at once; flag 0 at the window's next flag-1 row, if any."""
-    nxt = next_flagged_time(flagged, [key, "window_start"], order, F.col("flag") == 1, "n", ts, "__next")
+    nxt = next_flagged_time(flagged, [key, "window_start"], order, F.col("flag") == 1, ts, "__next")
     rel = (F.when(F.col("flag").isin(1, 2), F.col(ts)).when(F.col("flag") == 0, F.col("__next")))
     return nxt.withColumn("released_at", rel).drop("__next")
 

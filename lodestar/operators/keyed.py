@@ -98,7 +98,9 @@ def unpack_json(doc: Column) -> Column:
     age_item = F.try_variant_get(v, "$.age", "variant")
     age_type = F.schema_of_variant(age_item)
     age = F.when(age_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$.age", "int"))
-    tags = F.when(F.schema_of_variant(F.try_variant_get(v, "$.tags", "variant")) == "ARRAY<STRING>",
+    # An empty array has no element type.
+    tags = F.when(F.schema_of_variant(F.try_variant_get(v, "$.tags", "variant")).isin("ARRAY<STRING>", "ARRAY<VOID>")
+                  & ~F.coalesce(F.exists(F.try_variant_get(v, "$.tags", "array<string>"), lambda t: t.isNull()), F.lit(False)),
                   F.try_variant_get(v, "$.tags", "array<string>"))
     name = F.when(F.schema_of_variant(F.try_variant_get(v, "$.name", "variant")) == "STRING",
                   F.try_variant_get(v, "$.name", "string"))

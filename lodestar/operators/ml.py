@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorIndexer
@@ -11,8 +9,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 
 def index_labels(df: DataFrame, col: str, out: str = "indexed_label", back: str = "label_back"):
     """Label text to index (most frequent first, ties alphabetical) and back. Returns the
@@ -59,15 +55,18 @@ def refit_with(lr: LogisticRegression, train: DataFrame, overrides: dict):
     return lr.fit(train, param_map)
 
 
-def gbt_pipeline(label: str = "label", features: str = "features", max_iter: int = 10, max_categories: int = 4,
-                 seed: int = 7) -> Pipeline:
-    """Label indexer, categorical feature indexer, boosted trees and index-to-label mapping."""
-    return Pipeline(stages=[
+def fit_gbt(known: DataFrame, train: DataFrame, label: str = "label", features: str = "features", max_iter: int = 10,
+            max_categories: int = 4, seed: int = 7) -> PipelineModel:
+    """Label indexer, categorical feature indexer and boosted trees.
+
+    The indexers learn from all ``known`` rows, so a category that ``train`` lacks can still be scored.
+    """
+    indexers = Pipeline(stages=[
         StringIndexer(inputCol=label, outputCol="__label_idx", stringOrderType="frequencyDesc"),
-        VectorIndexer(inputCol=features, outputCol="__features_idx", maxCategories=max_categories),
-        GBTClassifier(labelCol="__label_idx", featuresCol="__features_idx", maxIter=max_iter, seed=seed,
-                      predictionCol="__pred_idx"),
-    ])
+        VectorIndexer(inputCol=features, outputCol="__features_idx", maxCategories=max_categories)]).fit(known)
+    trees = GBTClassifier(labelCol="__label_idx", featuresCol="__features_idx", maxIter=max_iter, seed=seed,
+                          predictionCol="__pred_idx").fit(indexers.transform(train))
+    return PipelineModel([*indexers.stages, trees])
 
 
 def with_label_text(model: PipelineModel, scored: DataFrame, out: str = "predicted_label") -> DataFrame:
@@ -75,10 +74,10 @@ def with_label_text(model: PipelineModel, scored: DataFrame, out: str = "predict
     return IndexToString(inputCol="__pred_idx", outputCol=out, labels=labels).transform(scored)
 
 
-def log_trees(model: PipelineModel) -> str:
-    """The fitted trees as text, written to the log."""
+def show_trees(model: PipelineModel) -> str:
+    """The fitted trees as text, also printed."""
     text = model.stages[2].toDebugString
-    log.info("%s", text)
+    print(text)
     return text
 
 

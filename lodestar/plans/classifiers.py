@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import ml
 from lodestar.session import work_dir
+from lodestar.sources.formats import read_libsvm, write_libsvm
 from lodestar.sources.tables import read_table
 
 
@@ -50,14 +51,16 @@ def logistic_param_override(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
-def gbt_label_classifier(spark: SparkSession, tables_dir: str, libsvm_path: str | None = None) -> DataFrame:
+def gbt_label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees over indexed labels and categorical features; predicted labels for the test
-    rows of a key-based 0.8 / 0.2 split. The fitted trees are written to the log."""
+    rows of a key-based 0.8 / 0.2 split. Training reads its rows from a LIBSVM file; the fitted trees are printed."""
     samples = _samples(spark, tables_dir).where(F.col("label").isNotNull())
     data = samples.select("sample_id", "label", array_to_vector("features").alias("features"),
                           ml.split_by_key(F.col("sample_id"), 0.2).alias("split"))
-    model = ml.gbt_pipeline().fit(data.where(F.col("split") == "train"))
-    ml.log_trees(model)
+    path = f"{work_dir(spark, 'labelled-vectors')}/train"
+    write_libsvm(data.where(F.col("split") == "train"), path)
+    model = ml.fit_gbt(data, read_libsvm(spark, path))
+    ml.show_trees(model)
     scored = ml.with_label_text(model, model.transform(data.where(F.col("split") == "test")))
     return scored.select("sample_id", "label", "predicted_label")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import text
@@ -114,20 +114,20 @@ def trailing_batch_counts(spark: SparkSession, tables_dir: str, interval_s: int
     """At each micro-batch, word counts over that batch and the ``n - 1`` batches before it.
 
     Records land in micro-batches of ``interval_s`` seconds of produce time (batch id = interval
-    number). Each (batch, word) count is added to its own batch and the next ``n - 1`` batches
-    that exist, so a word appears at a batch while it occurs in the trailing window.
+    number). An interval without records lands no batch, so landed batches are numbered in order, and
+    each (batch, word) count is added to its own batch and the next ``n - 1`` landed ones.
     """
     use_utc(spark)
     lines = topic_records(spark, tables_dir, "lines").where(F.col("value").isNotNull())
     landed = lines.select(F.floor(F.unix_seconds("produced_at") / interval_s).alias("batch_id"),
                           F.explode(text.space_tokens(F.col("value"))).alias("word"))
     per_batch = wordops.word_count(landed, ["batch_id"])
-    batches = per_batch.select("batch_id").distinct()
-    spread = per_batch.select(F.explode(F.sequence(F.col("batch_id"), F.col("batch_id") + (n - 1))).alias("at"),
-                              "word", "num")
+    # One row per landed batch: numbering them is small work even for years of batches.
+    batches = per_batch.select("batch_id").distinct().withColumn("at", F.row_number().over(Window.orderBy("batch_id")))
+    spread = per_batch.join(batches, "batch_id").select(
+        F.explode(F.sequence(F.col("at"), F.col("at") + (n - 1))).alias("at"), "word", "num")
     trailing = spread.groupBy("at", "word").agg(F.sum("num").alias("num"))
-    return trailing.join(batches.withColumnRenamed("batch_id", "at"), "at", "left_semi").select(
-        F.col("at").cast("bigint").alias("batch_id"), "word", F.col("num").cast("bigint"))
+    return trailing.join(batches, "at").select(F.col("batch_id").cast("bigint"), "word", F.col("num").cast("bigint"))
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str, page_rows: int = 1000, table: str | None = None) -> DataFrame:

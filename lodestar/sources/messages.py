@@ -38,14 +38,14 @@ def stream_message_files(spark: SparkSession, path: str, max_files_per_trigger:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's Parquet file(s) read as a stream from the beginning.
+    """A table's Parquet file, or folder of part files, read as a stream from the beginning.
 
-    Stream sources watch a folder; the file-name filter picks this table's files in it.
+    A stream source takes folders only, or a pattern; the pattern used here matches the table's path alone.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def read_bus(spark: SparkSession, bootstrap: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:

@@ -83,7 +83,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Write delimited text that :func:`read_delimited` reads back unchanged (quotes doubled)."""
-    df.write.option("sep", sep).option("header", header).option("escape", '"').csv(path)
+    (df.write.option("sep", sep).option("header", header).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

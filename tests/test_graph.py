@@ -4,11 +4,11 @@ from lodestar.operators.graph import NoConvergence, connected_components
 
 
 def test_small_graph_with_isolated_vertex(spark):
-    # Made-up graph: one five-vertex component, a self link, a reversed repeat and a lone vertex.
-    vertices = spark.createDataFrame([(i,) for i in range(1, 7)], "id long")
-    edges = spark.createDataFrame([(1, 3), (2, 3), (3, 4), (3, 5), (4, 5), (5, 5), (4, 3)], "src long, dst long")
+    # Made-up graph: a ring of four, a pair linked both ways, a self link, and a vertex alone.
+    vertices = spark.createDataFrame([(i,) for i in (11, 12, 13, 14, 20, 21, 30, 40)], "id long")
+    edges = spark.createDataFrame([(14, 11), (11, 12), (13, 12), (13, 14), (21, 20), (20, 21), (30, 30)], "src long, dst long")
     got = {r.id: r.component for r in connected_components(vertices, edges).collect()}
-    assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6}
+    assert got == {11: 11, 12: 11, 13: 11, 14: 11, 20: 20, 21: 20, 30: 30, 40: 40}
 
 
 def test_ids_only_in_edges_connect(spark):

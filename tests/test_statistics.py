@@ -1,4 +1,5 @@
 import math
+import statistics
 
 import pytest
 
@@ -15,37 +16,43 @@ def test_against_sql(spark, sf001, name):
 
 
 def test_weighted_summary_small(spark):
-    # Made-up vectors and weights.
-    df = spark.createDataFrame([([2.0, 3.0, 5.0], 1.0), ([4.0, 6.0, 7.0], 2.0), ([1.0, 1.0, 1.0], None)],
-                               "f array<double>, w double")
+    # Made-up readings; the last has no weight and is left out.
+    values, weights = [(12.5, -3.0), (11.0, 0.5), (17.0, 4.0)], [0.5, 1.5, 3.0]
+    rows = [(list(v), w) for v, w in zip(values, weights)] + [([99.0, 99.0], None)]
+    df = spark.createDataFrame(rows, "f array<double>, w double")
     got = {r.dim: r for r in stats.weighted_summary(df, "f", "w").collect()}
-    assert got[0].mean == pytest.approx(10 / 3)
-    assert got[0].variance == pytest.approx(2.0)
+    total, squares = sum(weights), sum(w * w for w in weights)
+    for dim in (0, 1):
+        mean = sum(w * v[dim] for v, w in zip(values, weights)) / total
+        spread = sum(w * (v[dim] - mean) ** 2 for v, w in zip(values, weights)) / (total - squares / total)
+        assert (got[dim].mean, got[dim].variance) == pytest.approx((mean, spread))
     plain = {r.dim: r for r in stats.summarize(df.where("w is not null"), "f").collect()}
-    assert plain[1].mean == pytest.approx(4.5) and plain[1].variance == pytest.approx(4.5)
+    assert plain[0].variance == pytest.approx(statistics.variance(v[0] for v in values))
 
 
 def test_correlation_small(spark):
-    df = spark.createDataFrame([([1.0, 0.0, 0.0, -2.0],), ([4.0, 5.0, 0.0, 3.0],), ([6.0, 7.0, 0.0, 8.0],),
-                                ([9.0, 0.0, 0.0, 1.0],)], "f array<double>")
-    p = {(r.i, r.j): r.corr for r in stats.correlation_matrix(spark, df, "f", "pearson").collect()}
-    s = {(r.i, r.j): r.corr for r in stats.correlation_matrix(spark, df, "f", "spearman").collect()}
-    assert p[(0, 1)] == pytest.approx(0.055641, abs=1e-6) and p[(1, 3)] == pytest.approx(0.913596, abs=1e-6)
-    assert s[(0, 1)] == pytest.approx(0.105409, abs=1e-6) and s[(1, 3)] == pytest.approx(0.948683, abs=1e-6)
-    assert p[(0, 2)] is None and p[(2, 2)] == 1.0 and len(p) == 16
+    # Made-up columns: rising, falling with a tie, and constant.
+    columns = [[3.0, 8.0, 21.0, 34.0, 35.0], [7.5, 7.5, 2.0, 1.0, -6.0], [4.0] * 5]
+    df = spark.createDataFrame([(list(row),) for row in zip(*columns)], "f array<double>")
+    pearson = {(r.i, r.j): r.corr for r in stats.correlation_matrix(spark, df, "f", "pearson").collect()}
+    spearman = {(r.i, r.j): r.corr for r in stats.correlation_matrix(spark, df, "f", "spearman").collect()}
+    assert pearson[(0, 1)] == pytest.approx(statistics.correlation(*columns[:2]))
+    assert spearman[(1, 0)] == pytest.approx(statistics.correlation(*columns[:2], method="ranked"))
+    assert pearson[(0, 2)] is None and pearson[(2, 2)] == 1.0 and len(pearson) == 9
 
 
-@pytest.mark.parametrize("labels,stat,dof,pval", [
-    ([0, 0, 1, 0, 0, 1], [0.75, 1.5], [2, 3], [0.687289, 0.682270]),
-    ([0, 1, 1, 1, 1, 1], [6.0, 6.0], [2, 3], [0.049787, 0.111610]),
-])
-def test_chi_square_small(spark, labels, stat, dof, pval):
-    feats = [(0.5, 10.0), (1.5, 20.0), (1.5, 30.0), (3.5, 30.0), (3.5, 40.0), (3.5, 40.0)]
-    df = spark.createDataFrame([([a, b], float(y)) for (a, b), y in zip(feats, labels)], "f array<double>, y double")
-    got = sorted(stats.chi_square(df, "f", "y", [0, 1]).collect())
-    assert [r.statistic for r in got] == pytest.approx(stat)
-    assert [r.dof for r in got] == dof
-    assert [r.p_value for r in got] == pytest.approx(pval, abs=1e-6)
+def test_chi_square_small(spark):
+    # Made-up survey: two answers by two labels, so one degree of freedom.
+    table = {(0.0, 0.0): 9, (0.0, 1.0): 3, (1.0, 0.0): 4, (1.0, 1.0): 8}
+    df = spark.createDataFrame([([x], y) for (x, y), n in table.items() for _ in range(n)], "f array<double>, y double")
+    (got,) = stats.chi_square(df, "f", "y", [0]).collect()
+    n = sum(table.values())
+    want = 0.0
+    for (x, y), seen in table.items():
+        expected = sum(v for k, v in table.items() if k[0] == x) * sum(v for k, v in table.items() if k[1] == y) / n
+        want += (seen - expected) ** 2 / expected
+    assert got.statistic == pytest.approx(want) and got.dof == 1
+    assert got.p_value == pytest.approx(math.erfc(math.sqrt(want / 2)))
 
 
 def test_chi_square_statistic_by_hand(spark, sf001):

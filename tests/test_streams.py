@@ -1,3 +1,5 @@
+import datetime as dt
+
 import os
 
 import pytest
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.changes import current_rows, latest_changes
 from lodestar.plans import graphs, streams
 from lodestar.sources.messages import distinct_records
-from lodestar.sources.tables import read_table
+from lodestar.sources.tables import SCHEMAS, read_table
 from lodestar.streaming import changes, word_counts as wc
 from tests.oracle import assert_same, duck
 
@@ -87,18 +89,18 @@ def test_change_capture_is_order_independent(spark, sf001, scratch):
 
 
 def test_sliding_message_counts_within_allowed_error(spark, sf001):
-    got = {(r.window_start, r.msg_key): r.num for r in streams.sliding_message_counts(spark, sf001).collect()}
+    emitted = streams.sliding_message_counts(spark, sf001).collect()
+    got = {(r.window_start, r.msg_key): r.num for r in emitted}
     _, rows = duck(sf001, """WITH m AS (SELECT DISTINCT ON (topic, kafka_partition, msg_offset) * FROM messages WHERE msg_key IS NOT NULL),
         w AS (SELECT msg_key, time_bucket(INTERVAL 5 SECOND, produced_at) AS s FROM m
               UNION ALL SELECT msg_key, time_bucket(INTERVAL 5 SECOND, produced_at) - INTERVAL 5 SECOND FROM m)
         SELECT s, msg_key, count(*), (SELECT max(produced_at) FROM m) FROM w GROUP BY s, msg_key""")
-    import datetime as dt
     for s, key, num, last in rows:
         s = s.astimezone(dt.timezone.utc).replace(tzinfo=None)
         end_ok = s + dt.timedelta(seconds=10) <= last.astimezone(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
         if end_ok:
             assert got.get((s, key)) == num
-    assert len(got) == len(set(got))
+    assert len(emitted) == len(got), "a window came twice"
 
 
 def test_trailing_counts_cover_three_batches(spark, sf001):
@@ -118,3 +120,23 @@ def test_trailing_counts_cover_three_batches(spark, sf001):
             expect[w] = expect.get(w, 0) + c
     got = {r.word: r.num for r in out.where(F.col("batch_id") == some).collect()}
     assert got == expect
+
+
+def test_trailing_counts_skip_intervals_without_records(spark, tmp_path):
+    # Made-up messages: the second and third interval are empty.
+    rows = [("lines", 0, i, None, word, dt.datetime(2026, 3, 2, 0, 0, second))
+            for i, (word, second) in enumerate([("a", 1), ("a", 31), ("b", 41), ("c", 51)])]
+    spark.createDataFrame(rows, SCHEMAS["messages"]).write.parquet(f"{tmp_path}/messages.parquet")
+    out = streams.trailing_batch_counts(spark, str(tmp_path)).collect()
+    ids = sorted({r.batch_id for r in out})
+    assert [{r.word: r.num for r in out if r.batch_id == i} for i in ids] == [
+        {"a": 1}, {"a": 2}, {"a": 2, "b": 1}, {"a": 1, "b": 1, "c": 1}]
+
+
+def test_stream_reads_a_table_of_several_files(spark, sf0001, tmp_path):
+    whole = read_table(spark, sf0001, "messages")
+    whole.repartition(3).write.parquet(f"{tmp_path}/messages.parquet")
+    read_table(spark, sf0001, "word_rules").write.parquet(f"{tmp_path}/word_rules.parquet")
+    one, several = (streams.sliding_message_counts(spark, d) for d in (sf0001, str(tmp_path)))
+    assert several.count() == one.count() > 0
+    assert several.exceptAll(one).isEmpty()
