@@ -203,12 +203,13 @@ def test_isolation_forest_sets_outliers_apart():
     assert forest.score(usual + 8).min() > np.quantile(forest.score(usual), 0.95)
 
 
-def test_context_tree_is_a_distribution_and_beats_word_counts(spark, odd):
+def test_context_tree_is_a_distribution_and_nears_the_sources_entropy(spark, odd):
     rng = random.Random(11)
-    # Most words are new in such text, as in any large corpus; only their parts recur.
-    docs = frame(spark, [" ".join(map("".join, zip(words(rng, 60), words(rng, 60)))) for _ in range(300)])
+    docs = frame(spark, [" ".join(words(rng, 60)) for _ in range(300)])
     got = context_model.score(docs.where("doc_id < 200"), docs.where("doc_id >= 200")).collect()
-    assert sum(r.score for r in got) > sum(r.base_score for r in got)
+    # A word is one of four lengths, 2.5 syllables on average, each one of eight.
+    entropy = math.log2(4) + 2.5 * math.log2(8)
+    assert -math.log2(10) * sum(r.score for r in got) / sum(r.n_tokens for r in got) < 1.1 * entropy
     data = np.frombuffer(b"the thing on the stand", np.uint8)
     found = context_model.runs(data, np.array([0, len(data)]))[1]
     tree = context_model.ContextTree(*np.unique(found, return_counts=True))
