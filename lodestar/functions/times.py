@@ -87,3 +87,10 @@ def elapsed_text(ms: Column, units: tuple[str, ...] = ELAPSED_UNITS) -> Column:
 
 def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
+
+
+def parse_compact_time(field: Column) -> Column:
+    """``yyyyMMddHHmmss`` digits (session zone), with any further digits as milliseconds, else null."""
+    second = F.unix_millis(F.try_to_timestamp(F.substring(field, 1, 14), F.lit("yyyyMMddHHmmss")))
+    rest = F.when(F.length(field) == 14, F.lit(0)).otherwise(F.substr(field, F.lit(15)).try_cast("bigint"))
+    return F.when(field.rlike(r"^[0-9]{14,}\z"), millis_to_timestamp(F.try_add(second, rest)))

@@ -277,3 +277,9 @@ SELECT topic, kafka_partition, msg_offset, msg_key,
 KEYWORD_HITS_SQL = f"""WITH {_LINES_SQL},
 k AS (SELECT word, min(effective_at) AS since FROM word_rules WHERE rule = 'keyword' GROUP BY word)
 SELECT kafka_partition, msg_offset, k.word AS keyword FROM lines JOIN k ON contains(lines.value, k.word) AND k.since <= lines.produced_at"""
+
+
+def read_compact_times(records: DataFrame) -> DataFrame:
+    """``records`` with ``ts``, the time that the digits in ``compact`` stand for, and its text to the second."""
+    timed = records.withColumn("ts", times.parse_compact_time(F.col("compact")))
+    return timed.withColumn("ts_text", F.date_format("ts", "yyyy-MM-dd HH:mm:ss"))

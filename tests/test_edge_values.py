@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import letter_terms
-from lodestar.functions.times import digits_to_millis
+from lodestar.functions.times import digits_to_millis, parse_compact_time
 from lodestar.operators import ml
 from lodestar.operators.keyed import unpack_json
 from lodestar.operators.sequences import next_flagged_time, running_count
@@ -50,3 +50,11 @@ def test_trees_score_a_category_that_training_lacks(spark):
     data = spark.createDataFrame(rows, "f array<double>, label double").select(array_to_vector("f").alias("features"), "label")
     model = ml.fit_gbt(data, data.limit(30), max_iter=2)
     assert ml.with_label_text(model, model.transform(data)).count() == 31
+
+
+def test_compact_times(spark):
+    texts = ["20260302010203", "20260302010203045", "202603020102031500", "2026030201020", "20260231010203", "2026030201020x",
+             "20260302010203\n", "20260302010203" + "9" * 30, "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(F.date_format(parse_compact_time(F.col("v")), "yyyy-MM-dd HH:mm:ss.SSS")).collect()]
+    assert got == ["2026-03-02 01:02:03.000", "2026-03-02 01:02:03.045", "2026-03-02 01:02:04.500"] + [None] * 7
