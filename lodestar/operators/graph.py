@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from lodestar.session import shared_root
 
 
+#: Rounds of passing on influence between two checkpoints.
+ROUNDS_PER_CHECKPOINT = 4
+
+
 class NoConvergence(RuntimeError):
     pass
 
@@ -53,3 +57,32 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
         if changed == 0:
             return labels.select(F.col("v").alias(id_col), F.col("label").alias("component"))
     raise NoConvergence(f"labels still changing after {max_rounds} rounds")
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_rounds: int = 200) -> DataFrame:
+    """(id, influence) of every vertex with an edge (src, dst) to it; any other has ``1 - damping``.
+
+    influence(v) = 1 - damping + damping * the sum of influence(u) / out(u) over the edges (u, v). Repeated
+    edges count once and self links not at all. Rounds end when no value changes by more than ``tolerance`` of
+    itself, which leaves an error of up to damping / (1 - damping) times that. Raises ``NoConvergence``.
+    """
+    shared_root(edges.sparkSession)
+    base = 1 - damping
+    links = edges.select("src", "dst").where("src <> dst").distinct()
+    out = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    shares = links.join(out, "src").checkpoint()
+    values = shares.select(F.col("dst").alias("id")).distinct().withColumn("influence", F.lit(1.0))
+    for _ in range(0, max_rounds, ROUNDS_PER_CHECKPOINT):
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            before = values
+            given = shares.join(before.withColumnRenamed("id", "src"), "src", "left")
+            values = given.groupBy(F.col("dst").alias("id")).agg(
+                (F.lit(base) + F.sum(F.coalesce("influence", F.lit(base)) * F.col("share"))).alias("influence"))
+        change = F.abs(F.col("influence") - F.col("old")) / F.col("influence")
+        values = values.join(before.withColumnRenamed("influence", "old"), "id").select(
+            "id", "influence", change.alias("change")).checkpoint()
+        largest = values.agg(F.max("change")).first()[0]
+        values = values.drop("change")
+        if (largest or 0.0) <= tolerance:
+            return values
+    raise NoConvergence(f"influence still changing after {max_rounds} rounds")

@@ -125,13 +125,24 @@ def upsert_documents(index: DataFrame, incoming: DataFrame, id_col: str, order:
 def term_query(docs: DataFrame, field: str | None = None, value=None, limit: int | None = None,
                order: str | None = None) -> DataFrame:
     """Exact-term match (case-sensitive): all hits, the first ``limit`` by ``order``, or all
-    documents when no field is given."""
-    hits = docs if field is None else docs.where(F.col(field) == F.lit(value))
+    documents when no field is given. A field that holds a list matches by any of its elements."""
+    if field is None:
+        hits = docs
+    elif isinstance(docs.schema[field].dataType, T.ArrayType):
+        hits = docs.where(F.array_contains(field, value))
+    else:
+        hits = docs.where(F.col(field) == F.lit(value))
     if limit is not None:
         hits = hits.orderBy(order).limit(limit)
     return hits
 
 
+def terms_query(docs: DataFrame, field: str, terms: DataFrame, term: str) -> DataFrame:
+    """Every (term, document) where an element of the list ``field`` equals one of many terms, each pair once."""
+    elements = docs.withColumn(term, F.explode(F.array_distinct(field)))
+    return elements.join(terms.select(term).distinct(), term)
+
+
 def delete_by_query(docs: DataFrame, field: str, value) -> DataFrame:
     """Every document except exact matches; documents with a null field stay."""
     return docs.where(~F.coalesce(F.col(field) == F.lit(value), F.lit(False)))

@@ -150,26 +150,47 @@ def top_neighbours(sim: DataFrame, k: int = 20) -> DataFrame:
             .withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r"))
 
 
+def all_similarities(prefs: DataFrame) -> DataFrame:
+    """(item_i, item_j, cooccurrence, cosine, euclidean), both orders, from one expansion of the pairs."""
+    x, y = F.col("x_i"), F.col("x_j")
+    sums = (co_rated_pairs(user_item_means(prefs), "x").groupBy("item_i", "item_j")
+            .agg(F.count(F.lit(1)).alias("n_ij"), F.sum(x * y).alias("dot"), F.sum(x * x).alias("ss_i"),
+                 F.sum(y * y).alias("ss_j"), F.sum((x - y) ** 2).alias("sq")))
+    norms = F.sqrt("ss_i") * F.sqrt("ss_j")
+    upper = _attach_counts(sums, item_row_counts(prefs)).select(
+        "item_i", "item_j", (F.col("n_ij") / F.sqrt(F.col("n_i") * F.col("n_j"))).alias("cooccurrence"),
+        F.when(norms != 0, F.col("dot") / norms).alias("cosine"),
+        (F.col("n_ij") / (F.lit(1.0) + F.sqrt("sq"))).alias("euclidean"))
+    return mirror_pairs(upper, ["cooccurrence", "cosine", "euclidean"])
+
+
 def recommend(sim: DataFrame, prefs: DataFrame) -> DataFrame:
     """(userid, itemid, pref): sum over the user's preference rows of pref * sim(i, j), for items
     j the user has no row for. Null similarities add nothing; scores are not normalised."""
+    scored = score_items(sim.where(F.col("similarity").isNotNull()), prefs, ["similarity"])
+    return scored.where(F.col("similarity").isNotNull()).withColumnRenamed("similarity", "pref")
+
+
+def score_items(sim: DataFrame, prefs: DataFrame, measures: list[str]) -> DataFrame:
+    """(userid, itemid, *measures): the score of every item the user has no row for, by each similarity in
+    ``measures``; null where all of the similarities that would add to it are."""
     user_item = prefs.groupBy("userid", "itemid").agg(F.sum("pref").alias("r"))
     parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Each edge fans out to every user of its item; spreading edges over the configured
     # partitions keeps that expansion evenly parallel instead of in a few coalesced tasks.
-    edges = sim.where(F.col("similarity").isNotNull()).select(
-        F.col("item_i").alias("itemid"), F.col("item_j"), "similarity").repartition(parts, "itemid")
+    edges = sim.select(F.col("item_i").alias("itemid"), F.col("item_j"), *measures).repartition(parts, "itemid")
     # An item rated by very many users is split over several tasks; its edges are copied to each.
     users = user_item.groupBy("itemid").agg(F.count(F.lit(1)).alias("n"))
     terms = join_with_salting_if_needed(user_item, edges, "itemid", users, F.col("n"), USERS_PER_TASK).select(
-        "userid", F.col("item_j").alias("itemid"), (F.col("r") * F.col("similarity")).alias("term"),
+        "userid", F.col("item_j").alias("itemid"), *((F.col("r") * F.col(m)).alias(m) for m in measures),
         F.lit(False).alias("rated"))
     # Rated pairs join the same aggregation as markers, so excluding them costs no extra join
     # over the (large) stream of terms.
-    marks = user_item.select("userid", "itemid", F.lit(None).cast("double").alias("term"), F.lit(True).alias("rated"))
+    marks = user_item.select("userid", "itemid", *(F.lit(None).cast("double").alias(m) for m in measures),
+                             F.lit(True).alias("rated"))
     scored = terms.unionByName(marks).groupBy("userid", "itemid").agg(
-        F.sum("term").alias("pref"), F.max("rated").alias("rated"))
-    return scored.where(~F.col("rated") & F.col("pref").isNotNull()).drop("rated")
+        *(F.sum(m).alias(m) for m in measures), F.max("rated").alias("rated"))
+    return scored.where(~F.col("rated")).drop("rated")
 
 
 def with_titles(recs: DataFrame, movies: DataFrame, cols: list[str]) -> DataFrame:

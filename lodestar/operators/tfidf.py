@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.lookup import bounded_broadcast
+from lodestar.session import shared_root
 
 
 def term_frequencies(docs: DataFrame, id_col: str, terms: str = "terms") -> DataFrame:
@@ -24,12 +24,16 @@ def vocabulary(tf: DataFrame, id_col: str, size: int = 10000, min_df: int = 2) -
 
 
 def vocabulary_tfidf(docs: DataFrame, id_col: str, terms: str = "terms", size: int = 10000,
-                     min_df: int = 2) -> DataFrame:
+                     min_df: int = 2, stop_words: DataFrame | None = None) -> DataFrame:
     """(id, term, weight) with weight = tf * ln((N + 1) / (df + 1)); N counts every document,
-    empty ones included."""
+    empty ones included. Terms in column ``term`` of ``stop_words`` are left out before anything is counted."""
+    shared_root(docs.sparkSession)
     n_docs = docs.count()
     tf = term_frequencies(docs, id_col, terms)
-    vocab = bounded_broadcast(vocabulary(tf, id_col, size, min_df), size)
+    if stop_words is not None:
+        tf = tf.join(stop_words, "term", "left_anti").select(id_col, "term", "tf")
+    tf = tf.checkpoint()  # the texts are cut into terms once
+    vocab = F.broadcast(vocabulary(tf, id_col, size, min_df))
     weight = F.col("tf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))
     return tf.join(vocab, "term").select(id_col, "term", weight.alias("weight"))
 

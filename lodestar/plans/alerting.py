@@ -11,15 +11,16 @@ from lodestar.session import use_utc
 from lodestar.sources.messages import topic_records
 from lodestar.sources.tables import read_table
 
-_ORDER = ["event_time", "kafka_partition", "msg_offset"]
+_RECORD = ["kafka_partition", "msg_offset"]
+_ORDER = ["event_time", *_RECORD]
 
 
-def parse_alerts(records: DataFrame) -> DataFrame:
+def parse_alerts(records: DataFrame, keep: list[str] = _RECORD) -> DataFrame:
     """word#&#millis records; missing separator, empty word or non-digit time are left out."""
     v = F.col("value")
     word = times.before_first(v, times.ALERT_SEPARATOR)
     event_time = times.parse_alert_time(times.after_first(v, times.ALERT_SEPARATOR))
-    parsed = records.select("kafka_partition", "msg_offset", word.alias("word"), event_time.alias("event_time"),
+    parsed = records.select(*keep, word.alias("word"), event_time.alias("event_time"),
                             (F.instr(v, times.ALERT_SEPARATOR) > 0).alias("__sep"))
     return parsed.where(F.col("__sep") & (F.col("word") != "") & F.col("event_time").isNotNull()).drop("__sep")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import keyed
-from lodestar.operators.changes import current_rows, latest_changes
+from lodestar.operators.changes import current_rows, latest_changes, row_versions
 from lodestar.operators.positions import global_position
 from lodestar.sources.tables import read_table
 
@@ -62,6 +62,12 @@ def member_json_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.unix_millis("changed_at").alias("version"), doc.alias("cell_value"))
 
 
+def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every member with the time it was valid, to read the member table as of any time."""
+    versions = row_versions(_changes(spark, tables_dir), ["id"], "seq", "changed_at")
+    return versions.select("id", "seq", "name", "age", "valid_from", "valid_to")
+
+
 def parse_cell_lines(lines: DataFrame, family: str, base_version: int, position: str = "pos") -> DataFrame:
     """``key#value#qualifier`` lines as cells: row key is the MD5 of the key, version is
     ``base_version`` plus the line's position."""
@@ -123,3 +129,6 @@ SELECT md5(CAST(id AS VARCHAR)) AS row_key, 'doc' AS family, 'json' AS qualifier
     CASE WHEN age IS NOT NULL THEN '"age":' || CAST(age AS VARCHAR) END) || '}}' AS cell_value FROM l WHERE op <> 'delete'"""
 VERSIONED_CELL_LOAD_SQL = """WITH p AS (SELECT person_id, name, row_number() OVER (ORDER BY person_id) - 1 AS pos FROM people WHERE name IS NOT NULL)
 SELECT md5(CAST(person_id AS VARCHAR)) AS row_key, 'info' AS family, 'name' AS qualifier, 1000 + pos AS version, name AS cell_value FROM p"""
+MEMBER_HISTORY_SQL = f"""WITH {_CHANGES},
+v AS (SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY seq) AS valid_to FROM ch)
+SELECT id, seq, name, age, changed_at AS valid_from, valid_to FROM v WHERE op <> 'delete'"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions import text, times
 from lodestar.operators import keyed, tfidf
+from lodestar.session import work_dir
 from lodestar.sources.files import crawl_rule, file_name
 from lodestar.sources.messages import read_messages
 from lodestar.sources.tables import read_table
@@ -73,13 +76,32 @@ def vocabulary_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawl, weigh terms by TF-IDF over the crawled documents, keep each one's ten best terms and
     upsert the documents with their keywords into a document index by key."""
-    docs = _crawled(spark, tables_dir)
-    terms = docs.select("key", text.letter_terms(F.col("document")).alias("terms"))
-    best = tfidf.top_terms(tfidf.vocabulary_tfidf(terms, "key"), "key", 10)
-    with_kw = docs.join(best, "key", "left").select(
+    return _index_keywords(spark, _crawled(spark, tables_dir), text.letter_terms)
+
+
+def _index_keywords(spark: SparkSession, docs: DataFrame, tokenize: Callable[[Column], Column],
+                    stop_words: DataFrame | None = None) -> DataFrame:
+    """Store each document's ten best terms in a new document index and return it as stored."""
+    terms = docs.select("key", tokenize(F.col("document")).alias("terms"))
+    best = tfidf.top_terms(tfidf.vocabulary_tfidf(terms, "key", stop_words=stop_words), "key", 10)
+    found = docs.select("key", "file_name").join(best, "key", "left").select(
         "key", "file_name", F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"))
-    empty = spark.createDataFrame([], with_kw.schema)
-    return keyed.upsert_documents(empty, with_kw, "key")
+    path = work_dir(spark, "document-index")
+    keyed.upsert_documents(spark.createDataFrame([], found.schema), found, "key").write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def keyword_document_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that carry a word that alerts are raised about among their keywords.
+
+    Blacklisted words are no keywords: they are left out before terms are counted.
+    """
+    rules = read_table(spark, tables_dir, "word_rules").where("rule = 'blacklist'")
+    stop_words = rules.select(F.lower(F.trim("word")).alias("term")).distinct()
+    index = _index_keywords(spark, _crawled(spark, tables_dir), text.letter_terms, stop_words)
+    searched = read_messages(spark, tables_dir).where("topic = 'alerts' AND msg_key IS NOT NULL").select(
+        F.col("msg_key").alias("searched")).distinct()
+    return keyed.terms_query(index, "keywords", searched, "searched").select("searched", "key", "file_name", "keywords")
 
 
 _INDEX_SQL = """a AS (SELECT DISTINCT ON (kafka_partition, msg_offset) * FROM messages WHERE topic = 'alerts'),
@@ -110,3 +132,9 @@ c AS (SELECT md5(path) AS key, regexp_extract(path, '[^/]*$') AS file_name, term
 d AS (SELECT key AS id, terms FROM c), {_TFIDF_SQL},
 k AS (SELECT id, list(term ORDER BY weight DESC, term) AS kw FROM w GROUP BY id)
 SELECT key, file_name, coalesce(kw[1:10], []) AS keywords FROM c LEFT JOIN k ON k.id = c.key"""
+KEYWORD_DOCUMENT_SEARCH_SQL = DOCUMENT_KEYWORDS_SQL.replace(
+    "d AS (SELECT key AS id, terms FROM c)", """stop AS (SELECT coalesce(list(lower(trim(word, ' '))), []) AS words FROM word_rules WHERE rule = 'blacklist'),
+d AS (SELECT key AS id, list_filter(terms, lambda t: NOT list_contains(words, t)) AS terms FROM c, stop)""").replace(
+    "SELECT key, file_name, coalesce(kw[1:10], []) AS keywords FROM c LEFT JOIN k ON k.id = c.key",
+    """SELECT searched, key, file_name, kw[1:10] AS keywords FROM c JOIN k ON k.id = c.key
+JOIN (SELECT DISTINCT msg_key AS searched FROM messages WHERE topic = 'alerts') ON list_contains(kw[1:10], searched)""")

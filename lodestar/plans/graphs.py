@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators.graph import connected_components
+from lodestar.operators.graph import connected_components, influence
 from lodestar.operators.recommend import item_pair_counts, to_preferences
 from lodestar.sources.tables import read_table
 
@@ -32,6 +32,14 @@ def co_rated_movie_components(spark: SparkSession, tables_dir: str, min_users: i
     return movies.join(comp, movies.movie_id == comp.id).select("component", "movie_id", "title")
 
 
+def person_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's influence: links from influential people who link to few others count most."""
+    people = read_table(spark, tables_dir, "people").select("person_id", "name")
+    values = influence(read_table(spark, tables_dir, "links"))
+    return people.join(values.withColumnRenamed("id", "person_id"), "person_id", "left").select(
+        "person_id", "name", F.coalesce("influence", F.lit(0.15)).alias("influence"))
+
+
 PERSON_COMPONENTS_SQL = """WITH RECURSIVE
 e AS (SELECT src AS a, dst AS b FROM links WHERE src <> dst UNION SELECT dst, src FROM links WHERE src <> dst),
 v AS (SELECT person_id AS id FROM people UNION SELECT a FROM e),

@@ -24,6 +24,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "word_rules": T.StructType([
         T.StructField("rule", T.StringType()), T.StructField("word", T.StringType()),
         T.StructField("threshold", T.IntegerType()), T.StructField("effective_at", T.TimestampType())]),
+    "alert_feed": T.StructType([
+        T.StructField("feed_offset", T.LongType()), T.StructField("value", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType())]),
     "logins": T.StructType([
         T.StructField("login_id", T.LongType()), T.StructField("user_id", T.LongType()),
         T.StructField("ip", T.StringType()), T.StructField("login_type", T.StringType()),

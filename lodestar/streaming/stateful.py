@@ -100,6 +100,57 @@ def hold_and_release_stream(alerts: DataFrame, size: str = "5 minutes", delay: s
         _alert_window_fn, ALERT_OUTPUT, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+_HELD = "n bigint, offsets array<bigint>, times array<bigint>"
+_RELEASED = "feed_offset bigint, word string, event_us bigint, window_us bigint, flag int"
+
+
+def _release(key, batches, state):
+    """Number one word's new alerts of a window; emit those at or over the threshold and all they release."""
+    word, window_us, end_ms = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat(list(batches)).sort_values("feed_offset")
+    watermark = state.getCurrentWatermarkMs()
+    if end_ms <= watermark and not state.exists:
+        return  # the window's earlier alerts are forgotten, so a position can't be told
+    seen, offsets, times = state.get if state.exists else (0, [], [])
+    n = np.arange(seen + 1, seen + len(rows) + 1)
+    threshold = rows["threshold"].to_numpy(dtype="float64", na_value=np.nan)
+    flag = np.select([n < threshold, n == threshold, n > threshold], [0, 1, 2], -1)
+    offset, us = rows["feed_offset"].to_numpy("int64"), rows["event_us"].to_numpy("int64")
+    reached = np.flatnonzero(flag == 1)
+    last = reached[-1] if len(reached) else -1
+    held = (flag == 0) & (np.arange(len(rows)) > last)
+    now = (flag >= 0) & ~held
+    before = (list(offsets), list(times))
+    freed = before if len(reached) else ([], [])
+    kept = ([], []) if len(reached) else before
+    state.update((int(n[-1]), [*kept[0], *offset[held].tolist()], [*kept[1], *us[held].tolist()]))
+    state.setTimeoutTimestamp(int(max(end_ms, watermark + 1)))
+    yield pd.DataFrame({"feed_offset": [*freed[0], *offset[now].tolist()], "word": word,
+                        "event_us": [*freed[1], *us[now].tolist()], "window_us": window_us,
+                        "flag": [*[0] * len(freed[0]), *flag[now].tolist()]})
+
+
+def release_alerts(alerts: DataFrame, size: str = "5 minutes", delay: str = "70 minutes") -> DataFrame:
+    """(feed_offset, word, event_time, window_start, flag) of a live feed's alerts as they are released.
+
+    ``alerts`` has feed_offset, arrived_at, word, event_time and threshold. Of a word's alerts in a window,
+    those below the threshold (flag 0) are held in keyed state across micro-batches. The one that reaches it
+    (1) releases them, and those above it (2) pass at once. A window is forgotten ``delay`` after its end.
+    """
+    window = F.window("event_time", size)
+    # Copies of an alert carry one arrival time, so the state that finds them needs to last no longer than the delay.
+    once = alerts.withWatermark("arrived_at", delay).dropDuplicates(["feed_offset", "arrived_at"])
+    rows = once.select("feed_offset", "arrived_at", "word", "threshold", F.unix_micros("event_time").alias("event_us"),
+                       F.unix_micros(window.start).alias("window_us"), F.unix_millis(window.end).alias("end_ms"))
+    released = rows.groupBy("word", "window_us", "end_ms").applyInPandasWithState(
+        _release, _RELEASED, _HELD, "append", GroupStateTimeout.EventTimeTimeout)
+    return released.select("feed_offset", "word", F.timestamp_micros("event_us").alias("event_time"),
+                           F.timestamp_micros("window_us").alias("window_start"), "flag")
+
+
 def _running_fn(order: list[str], key_col: str, out: str):
     def fn(key, batches, state):
         seen = state.get[0] if state.exists else 0
