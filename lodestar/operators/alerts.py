@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.lookup import bounded_broadcast
 from lodestar.operators.sequences import next_flagged_time
 
 
@@ -25,10 +24,9 @@ def setting_ranges(settings: DataFrame, key: str, since: str, value: str) -> Dat
 def attach_as_of(events: DataFrame, ranges: DataFrame, key: str, ts: str, value: str) -> DataFrame:
     """Left range join: each event gets the value of the range containing its time, or null.
 
-    Settings are configuration-sized; the range side is broadcast after a size check and
-    otherwise joined by a shuffle on the key.
+    Spark broadcasts the ranges if their bytes allow, and otherwise shuffles both sides by the key.
     """
-    r = bounded_broadcast(ranges.withColumnRenamed(key, "__k"))
+    r = ranges.withColumnRenamed(key, "__k")
     cond = ((F.col(key) == F.col("__k")) & (F.col(ts) >= F.col("valid_from"))
             & (F.col("valid_to").isNull() | (F.col(ts) < F.col("valid_to"))))
     return events.join(r, cond, "left").drop("__k", "valid_from", "valid_to")
