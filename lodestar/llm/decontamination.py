@@ -45,24 +45,22 @@ def common_words(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def rarity(docs: DataFrame, max_rows: int = 4000) -> np.ndarray:
-    """Inverse document frequencies by word slot, from up to about ``max_rows`` documents chosen by hash."""
-    share = min(1.0, max_rows / max(1, docs.count()))
-
+def rarity(docs: DataFrame) -> np.ndarray:
+    """Inverse document frequencies by word slot, counted over all documents; Spark sums the tasks' counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, n = np.zeros(SLOTS, np.int64), 0
+        seen = np.zeros(SLOTS + 1, np.int64)  # the last counts the texts
         for part, data, at in chunks(batches):
             owner, h = word_hashes(data, at)
-            pairs = np.unique(owner.astype(np.int64) * SLOTS + (h % np.uint64(SLOTS)).astype(np.int64))
-            seen += np.bincount(pairs % SLOTS, minlength=SLOTS)
-            n += part.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([seen.astype(np.int32).tobytes()])], ["n", "seen"])
-
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("text")
-    n, seen = 0, np.zeros(SLOTS, np.int64)
-    for row in sample.coalesce(8).mapInArrow(run, "n bigint, seen binary").toLocalIterator():
-        n, seen = n + row.n, seen + np.frombuffer(row.seen, np.int32)
-    return np.log((n + 1) / (seen + 0.5)).clip(0.01).astype(np.float32)
+            pairs = np.sort(owner.astype(np.int64) * SLOTS + (h % np.uint64(SLOTS)).astype(np.int64))
+            seen[:SLOTS] += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % SLOTS, minlength=SLOTS)
+            seen[SLOTS] += part.num_rows
+        slot = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(seen[slot])], ["slot", "n"])
+
+    counts = docs.select("text").mapInArrow(run, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(SLOTS + 1, np.int64)
+    seen[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    return np.log((seen[SLOTS] + 1) / (seen[:SLOTS] + 0.5)).clip(0.01).astype(np.float32)
 
 
 @dataclass

@@ -257,6 +257,24 @@ def test_shards_keep_their_limit(spark, odd):
     assert sharding.assign(odd, 100).count() == odd.count() and sharding.assign(odd.limit(0)).count() == 0
 
 
+def test_shard_files_hold_all_rows(spark, odd, scratch):
+    sharding.write_shards(odd.withColumnRenamed("source", "shard"), f"{scratch}/shards", 100)
+    back = spark.read.parquet(f"{scratch}/shards")
+    assert sorted(map(str, back.select("doc_id", "text").collect())) == sorted(map(str, odd.select("doc_id", "text").collect()))
+    found = [(d, sum(f.endswith(".parquet") for f in files)) for d, _, files in os.walk(f"{scratch}/shards") if "prefix-" in d]
+    assert len(found) > 1 and all(n == 1 for _, n in found)
+
+
+def test_rarity_counts_every_document(spark):
+    rng = random.Random(21)
+    texts = [" ".join(rng.choices(["a", "b", "c", "d"], k=rng.randint(0, 4))) for _ in range(300)] + [None]
+    idf = decontamination.rarity(frame(spark, texts).repartition(5))
+    for word in "abcde":
+        slot = int(decontamination.word_hashes(*decontamination.text_bytes(pa.array([word])))[1][0] % decontamination.SLOTS)
+        n = sum(word in (t or "").split() for t in texts)
+        assert idf[slot] == pytest.approx(max(0.01, math.log((len(texts) + 1) / (n + 0.5))), rel=1e-5)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
