@@ -85,10 +85,6 @@ def elapsed_text(ms: Column, units: tuple[str, ...] = ELAPSED_UNITS) -> Column:
     return F.when(ms.isNotNull(), F.concat_ws(" ", *pieces))
 
 
-def truncate_to_millis(ts: Column) -> Column:
-    return F.timestamp_millis(F.unix_millis(ts))
-
-
 def parse_compact_time(field: Column) -> Column:
     """``yyyyMMddHHmmss`` digits (session zone), with any further digits as milliseconds, else null."""
     second = F.unix_millis(F.try_to_timestamp(F.substring(field, 1, 14), F.lit("yyyyMMddHHmmss")))

@@ -34,12 +34,6 @@ def split_by_key(key: Column, test_share: float = 0.2) -> Column:
     return F.when(bucket < test_share, F.lit("test")).otherwise(F.lit("train"))
 
 
-def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> list[DataFrame]:
-    """Split rows at random in the given proportions; a fixed seed makes it repeatable for the
-    same input partitioning (use :func:`split_by_key` to be independent of it)."""
-    return df.randomSplit(list(weights), seed)
-
-
 def positive_probability(col: str) -> Column:
     return vector_to_array(col)[1]
 

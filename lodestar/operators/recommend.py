@@ -6,7 +6,7 @@ of distinct users. Pairs are expanded once with ``item_i < item_j`` and mirrored
 the quadratic part of the work is done for half the pairs only.
 
 Scale notes: pair expansion is a self-join of per-user item sets on the user; a user with
-thousands of items is a skewed join key, which AQE's skew-join handling splits across tasks.
+very many items is a skewed join key, which ``split_join`` spreads over several tasks.
 Per-item counts are joined without a hint so AQE can broadcast them when they are small at run
 time. Recommendation scoring joins per-(user, item) preference sums with similarities on the
 item and aggregates by (user, item); the anti-join with already-rated pairs then reuses that
@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.lookup import enrich_lookup
-from lodestar.operators.skew import join_with_salting_if_needed
+from lodestar.operators.skew import split_join
 
-# Largest number of item pairs one (user, salt) group of the pair expansion emits.
+# Rows that a single user or item makes in one task, when pairs are expanded and when they are scored.
 PAIRS_PER_TASK = 20_000_000
-# Largest number of a single item's users handled by one (item, salt) group when scoring.
-USERS_PER_TASK = 200_000
 
 
 def to_preferences(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
@@ -59,18 +57,14 @@ def co_rated_pairs(per_user_item: DataFrame, value: str | None = None) -> DataFr
     Output: (userid, item_i, item_j[, x_i, x_j]).
     """
     cols = ["userid", "itemid"] + ([value] if value else [])
-    # The self-join multiplies rows by the basket size. The input is spread by user over the
-    # configured shuffle partitions explicitly (AQE would otherwise coalesce this small input into
-    # a few tasks), and users with very large baskets are split over several tasks by salting.
-    parts = int(per_user_item.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = per_user_item.select(*cols).repartition(parts, "userid")
+    spread = per_user_item.select(*cols)
     left = spread.select("userid", F.col("itemid").alias("item_i"),
                          *([F.col(value).alias("x_i")] if value else []))
     right = spread.select("userid", F.col("itemid").alias("item_j"),
                           *([F.col(value).alias("x_j")] if value else []))
-    sizes = per_user_item.groupBy("userid").agg(F.count(F.lit(1)).alias("n"))
-    return join_with_salting_if_needed(left, right, "userid", sizes, F.col("n") * F.col("n"), PAIRS_PER_TASK,
-                                       F.col("item_i") < F.col("item_j"))
+    n = F.count(F.lit(1))
+    pairs = per_user_item.groupBy("userid").agg((n * n).alias("pairs"))
+    return split_join(left, right, "userid", pairs, PAIRS_PER_TASK, F.col("item_i") < F.col("item_j"))
 
 
 def item_pair_counts(prefs: DataFrame) -> DataFrame:
@@ -175,13 +169,11 @@ def score_items(sim: DataFrame, prefs: DataFrame, measures: list[str]) -> DataFr
     """(userid, itemid, *measures): the score of every item the user has no row for, by each similarity in
     ``measures``; null where all of the similarities that would add to it are."""
     user_item = prefs.groupBy("userid", "itemid").agg(F.sum("pref").alias("r"))
-    parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Each edge fans out to every user of its item; spreading edges over the configured
-    # partitions keeps that expansion evenly parallel instead of in a few coalesced tasks.
-    edges = sim.select(F.col("item_i").alias("itemid"), F.col("item_j"), *measures).repartition(parts, "itemid")
-    # An item rated by very many users is split over several tasks; its edges are copied to each.
-    users = user_item.groupBy("itemid").agg(F.count(F.lit(1)).alias("n"))
-    terms = join_with_salting_if_needed(user_item, edges, "itemid", users, F.col("n"), USERS_PER_TASK).select(
+    edges = sim.select(F.col("item_i").alias("itemid"), F.col("item_j"), *measures)
+    # An item makes a row for each of its users and neighbours; it has fewer neighbours than there are items.
+    items = prefs.select("itemid").distinct().count()
+    pairs = user_item.groupBy("itemid").agg((F.count(F.lit(1)) * items).alias("pairs"))
+    terms = split_join(user_item, edges, "itemid", pairs, PAIRS_PER_TASK).select(
         "userid", F.col("item_j").alias("itemid"), *((F.col("r") * F.col(m)).alias(m) for m in measures),
         F.lit(False).alias("rated"))
     # Rated pairs join the same aggregation as markers, so excluding them costs no extra join

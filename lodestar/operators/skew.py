@@ -1,11 +1,9 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows.
 
-A join emits, for each key, (left rows) x (right rows) pairs in the task that owns the key. When
-that product is large for a few keys, those tasks dominate the job. ``salted_join`` takes a small
-per-key salt count: the key's left rows are spread over its salts by a hash of the row, and its
-right rows are copied to every salt, so each (key, salt) group does a share of the key's work.
-Keys with one salt cost nothing beyond the salt lookup. Salt counts come from cheap per-key counts
-(see ``salt_counts``), so the (possibly expensive) join inputs are each read once.
+A join emits, for each key, (left rows) x (right rows) pairs in the task that owns the key. Keys with more
+pairs than one task should make are split: their left rows are spread over numbered parts by a hash of the
+row, and their right rows are copied to each part. All other keys are one part. The plan is the same with
+and without such keys.
 """
 
 from __future__ import annotations
@@ -14,36 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def salt_counts(counts: DataFrame, key: str, work: Column, per_salt: int) -> DataFrame:
-    """(key, __s): ``ceil(work / per_salt)`` salts per key, at least one."""
-    return counts.select(key, F.greatest(F.lit(1), F.ceil(work / F.lit(per_salt))).cast("int").alias("__s"))
+def split_join(left: DataFrame, right: DataFrame, key: str, work: DataFrame, per_task: int,
+               condition: Column | None = None) -> DataFrame:
+    """Inner equi-join on ``key`` (plus an optional ``condition``) with at most about ``per_task`` pairs a part.
 
-
-def salted_join(left: DataFrame, right: DataFrame, key: str, salts: DataFrame,
-                condition: Column | None = None) -> DataFrame:
-    """Inner equi-join on ``key`` (plus an optional ``condition``) split by per-key salts.
-
-    ``salts`` holds (key, __s) for every key of ``left``; its size is one row per key.
-    """
-    lsalted = left.join(salts, key).withColumn(
-        "__salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("__s")).cast("int")).drop("__s")
-    rsalted = right.join(salts, key).withColumn(
-        "__salt", F.explode(F.sequence(F.lit(0), F.col("__s") - 1))).drop("__s")
-    joined = lsalted.join(rsalted, [key, "__salt"])
-    if condition is not None:
-        joined = joined.where(condition)
-    return joined.drop("__salt")
-
-
-def join_with_salting_if_needed(left: DataFrame, right: DataFrame, key: str, counts: DataFrame, work: Column,
-                                per_salt: int, condition: Column | None = None) -> DataFrame:
-    """Plain join when no key's ``work`` exceeds ``per_salt``; otherwise ``salted_join``.
-
-    The decision reads one number (the largest per-key work) from the per-key counts, so keys of
-    ordinary size keep the cheaper plain plan and only a real hot key pays for salting.
+    ``work`` has (key, pairs), the pairs that each key makes at most. Only keys beyond ``per_task`` are sent to
+    the tasks; each stands for so many pairs that the list stays short beside the join's own work. Both sides
+    are dealt over the configured shuffle partitions, which keeps small inputs with a large outcome parallel.
     """
-    largest = counts.agg(F.max(work)).first()[0] or 0
-    if largest <= per_salt:
-        joined = left.join(right, key)
-        return joined.where(condition) if condition is not None else joined
-    return salted_join(left, right, key, salt_counts(counts, key, work, per_salt), condition)
+    hot = F.broadcast(work.where(F.col("pairs") > per_task)
+                      .select(key, F.ceil(F.col("pairs") / per_task).cast("int").alias("__parts")))
+    parts = F.coalesce("__parts", F.lit(1))
+    dealt = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, "__part"
+    row = F.xxhash64(*(F.col(c) for c in left.columns))
+    spread = left.join(hot, key, "left").withColumn("__part", F.pmod(row, parts).cast("int")).drop("__parts")
+    copied = right.join(hot, key, "left").withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("__parts")
+    joined = spread.repartition(*dealt).join(copied.repartition(*dealt), [key, "__part"])
+    return (joined if condition is None else joined.where(condition)).drop("__part")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import text
-from lodestar.operators.lookup import bounded_broadcast
 
 
 def explode_tokens(df: DataFrame, tokens: Column, keep: list[str], word: str = "word",
@@ -37,11 +36,3 @@ def rank_in_window(counts: DataFrame, window_cols: list[str]) -> DataFrame:
     """1-based rank within each window by count descending, then word ascending."""
     w = Window.partitionBy(*window_cols).orderBy(F.col("num").desc(), F.col("word").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
-def drop_blacklisted(counts: DataFrame, blacklist: DataFrame, word: str = "word"):
-    """(kept counts, dropped total): the anti- and semi-join halves of a blacklist filter."""
-    bl = bounded_broadcast(blacklist.select(F.col(word)).distinct())
-    kept = counts.join(bl, word, "left_anti")
-    dropped = counts.join(bl, word, "left_semi").agg(F.coalesce(F.sum("num"), F.lit(0)).alias("num"))
-    return kept, dropped

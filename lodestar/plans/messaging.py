@@ -189,9 +189,7 @@ def keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (record, keyword) where the keyword, in force at produce time, is a substring."""
     lines = _lines(spark, tables_dir)
     kws = _rules(spark, tables_dir, "keyword").groupBy("word").agg(F.min("effective_at").alias("since"))
-    kws = lookup.bounded_broadcast(kws.select(F.col("word").alias("keyword"), "since"))
-    hits = lines.join(kws, F.col("value").contains(F.col("keyword")) & (F.col("since") <= F.col("produced_at")))
-    return hits.select(*_RECORD, "keyword")
+    return lookup.match_keywords(lines, kws.select(F.col("word").alias("keyword"), "since"), keep=_RECORD)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------------------

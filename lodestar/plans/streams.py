@@ -138,7 +138,10 @@ def warehouse_load(spark: SparkSession, tables_dir: str, page_rows: int = 1000,
     location = work_dir(spark, "warehouse")
     spark.sql(f"CREATE TABLE {name} (person_id BIGINT, name STRING) USING parquet LOCATION '{location}'")
     append_by_position(read_pages(source, "person_id", page_rows), name)
-    return spark.table(name)
+    if table:
+        return spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its files stay
+    return spark.read.schema(source.schema).parquet(location)
 
 
 SNAPSHOT_WORD_COUNT_SQL = """WITH l AS (SELECT DISTINCT ON (topic, kafka_partition, msg_offset) * FROM messages WHERE topic = 'lines' AND value IS NOT NULL),

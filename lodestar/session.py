@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "lodestar",
-                  extra: dict | None = None) -> SparkSession:
+                  driver_memory: str = "16g", extra: dict | None = None) -> SparkSession:
     """A session with AQE, skew-join splitting, UTC time and the UI off."""
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -26,7 +26,7 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.driver.memory", "16g")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )

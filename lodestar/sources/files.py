@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Files that one task fills when small files are compacted.
+FILES_PER_TASK = 64
 
 
 def file_name(path: Column) -> Column:
@@ -40,14 +45,33 @@ def _escape(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in s)
 
 
+def _fill_files(df: DataFrame, target_bytes: int) -> DataFrame:
+    """``df`` with the task and, within it, the number of the file that each row goes to, filled one by one."""
+    size = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns)
+    schema = T.StructType([*df.schema.fields, T.StructField("__task", T.IntegerType()), T.StructField("__file", T.IntegerType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, file, used = TaskContext.get().partitionId(), 0, 0
+        for batch in batches:
+            files = []
+            for n in batch.column("__size").to_pylist():
+                if used and used + n > target_bytes:
+                    file, used = file + 1, 0
+                used += n
+                files.append(file)
+            added = pa.array([task] * len(files), pa.int32()), pa.array(files, pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], schema.names)
+
+    return df.withColumn("__size", size).mapInArrow(run, schema)
+
+
 def compact_files(spark: SparkSession, src: DataFrame | str, dst: str, target_bytes: int = 1 << 20,
                   fmt: str = "parquet") -> int:
     """Rewrite the files under ``src`` (a folder, or a DataFrame reading it) as files of at most
-    about ``target_bytes`` each under ``dst``.
+    ``target_bytes`` each under ``dst``; a single larger row has a file for itself.
 
-    The row count and an estimate of the uncompressed row bytes set the number of output files
-    and the rows per file; encoded files come out smaller than that estimate. The source files
-    are only read. Returns the number of output partitions.
+    Bytes are those of the values as text; encoded files come out smaller. The source files are only
+    read. Returns the number of files.
     """
     df = spark.read.format(fmt).load(src) if isinstance(src, str) else src
     # Opening many tiny files dominates; the rows are kept after the sizing pass so the files are
@@ -55,11 +79,17 @@ def compact_files(spark: SparkSession, src: DataFrame | str, dst: str, target_by
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         size = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns)
-        stats = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")).first()
-        parts = max(1, math.ceil(stats["b"] / target_bytes))
-        per_file = max(1, math.ceil(stats["n"] / parts))
-        (df.repartition(parts).write.mode("errorifexists").option("maxRecordsPerFile", per_file)
-         .format(fmt).save(dst))
+        total = df.agg(F.sum(size)).first()[0] or 0
+        # A task fills many files, so that the last ones, which are not full, count for little.
+        filled = _fill_files(df.coalesce(1 + total // (FILES_PER_TASK * target_bytes)), target_bytes)
+        tasks = filled.groupBy("__task").agg((F.max("__file") + 1).alias("n"))
+        before = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+        first = tasks.select("__task", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__first")).persist()
+        files = first.agg(F.sum("n")).first()[0] or 1
+        placed = filled.join(F.broadcast(first.drop("n")), "__task")
+        (placed.repartitionById(files, (F.col("__first") + F.col("__file")).cast("int")).select(df.columns)
+         .write.mode("errorifexists").format(fmt).save(dst))
+        first.unpersist()
     finally:
         df.unpersist()
-    return parts
+    return files

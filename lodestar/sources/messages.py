@@ -29,14 +29,6 @@ def topic_records(spark: SparkSession, tables_dir: str, *topics: str) -> DataFra
     return distinct_records(msgs)
 
 
-def stream_message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Message records landed as Parquet files, read as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["messages"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table's Parquet file, or folder of part files, read as a stream from the beginning.
 

@@ -1,55 +1,40 @@
-"""Parallel paged reads of a database table over half-open ranges of an ordered key.
+"""Parallel paged reads of a table over half-open ranges of an ordered key.
 
-Page bounds are every ``page_rows``-th key in key order. The first page is open below, the last
-open above, and rows with a null key form a page of their own, so every row is read exactly once
-(including the last partial page). Each page becomes one read task.
+The first page is open below and holds the null keys, the last is open above, so every row is read once.
+Each page is one task; no list of keys is gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lodestar.operators.positions import global_position
+import math
 
+from pyspark.sql import DataFrame, SparkSession
 
-def page_bounds(keys: DataFrame, key: str, page_rows: int) -> list:
-    """Keys that start each page after the first: one value per page, collected to build the
-    page predicates (the page count, not the row count, bounds this list)."""
-    ordered = global_position(keys.select(key).where(F.col(key).isNotNull()), key, "__pos")
-    starts = ordered.where((F.col("__pos") % page_rows == 0) & (F.col("__pos") > 0)).select(key)
-    return sorted(r[0] for r in starts.collect())
 
+def page_options(key: str, least: object, most: object, rows: int, page_rows: int) -> dict[str, str]:
+    """Options that make Spark's JDBC source read ranges of ``key`` of about ``page_rows`` rows, if keys lie evenly.
 
-def page_predicates(key: str, bounds: list) -> list[str]:
-    """SQL predicates over half-open key ranges, open at both ends, plus the null-key page."""
-    q = f'"{key}"'
-    if not bounds:
-        return [f"{q} IS NOT NULL", f"{q} IS NULL"]
-    preds = [f"{q} < {bounds[0]!r}"]
-    preds += [f"{q} >= {lo!r} AND {q} < {hi!r}" for lo, hi in zip(bounds, bounds[1:])]
-    preds += [f"{q} >= {bounds[-1]!r}", f"{q} IS NULL"]
-    return preds
+    The source quotes the key and writes numbers, dates and times as its database wants them. A table without a
+    key needs no pages.
+    """
+    if least is None:
+        return {}
+    return {"partitionColumn": key, "lowerBound": str(least), "upperBound": str(most),
+            "numPartitions": str(max(1, math.ceil(rows / page_rows)))}
 
 
 def read_jdbc_paged(spark: SparkSession, url: str, table: str, key: str, page_rows: int,
                     properties: dict | None = None) -> DataFrame:
-    """Read a JDBC table with one task per page of ``key``."""
-    props = properties or {}
-    keys = spark.read.jdbc(url, f"(SELECT {key} FROM {table}) k", properties=props)
-    preds = page_predicates(key, page_bounds(keys, key, page_rows))
-    return spark.read.jdbc(url, table, predicates=preds, properties=props)
+    """Read a JDBC table with one task per page of ``key``, a number, date or time."""
+    source = spark.read.format("jdbc").options(url=url, **(properties or {}))
+    least, most, rows = source.option("query", f"SELECT MIN({key}), MAX({key}), COUNT(*) FROM {table}").load().first()
+    source = spark.read.format("jdbc").options(url=url, dbtable=table, **(properties or {}))
+    return source.options(**page_options(key, least, most, rows, page_rows)).load()
 
 
 def read_pages(source: DataFrame, key: str, page_rows: int) -> DataFrame:
-    """The same paged read over any DataFrame standing for the database table: one filtered read
-    per page predicate, combined."""
-    preds = page_predicates(key, page_bounds(source, key, page_rows))
-    pages = [source.where(F.expr(p.replace('"', "`"))) for p in preds]
-    out = pages[0]
-    for page in pages[1:]:
-        out = out.unionByName(page)
-    return out
+    """The same pages over any DataFrame standing for the database table, dealt from one scan."""
+    return source.repartitionByRange(max(1, math.ceil(source.count() / page_rows)), key)
 
 
 def append_by_position(df: DataFrame, table: str) -> None:

@@ -1,7 +1,7 @@
 """Keyword matching on a stream against a keyword list that grows while the stream runs.
 
 Each micro-batch re-reads the keyword table, so keywords added since the previous batch apply at
-once; the list is shipped to every task after a size check.
+once.
 """
 
 from __future__ import annotations
@@ -9,21 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lodestar.operators.lookup import bounded_broadcast
+from lodestar.operators.lookup import match_keywords
 from lodestar.streaming.runner import run_to_end, with_trigger, write_batch
 
 
-def match_keywords(records: DataFrame, keywords: DataFrame, text: str = "value", ts: str = "produced_at",
-                   keep: list[str] | None = None) -> DataFrame:
-    """One row per (record, keyword) where the keyword, in force at ``ts``, is a case-sensitive
-    substring of ``text``. ``keywords`` has (keyword, since)."""
-    kws = bounded_broadcast(keywords.select("keyword", "since"))
-    hits = records.join(kws, F.col(text).contains(F.col("keyword")) & (F.col("since") <= F.col(ts)))
-    return hits.select(*(keep or records.columns), "keyword")
-
-
 def run_keyword_hits(stream: DataFrame, load_keywords: Callable[[], DataFrame], out_dir: str, checkpoint: str,
                      keep: list[str], trigger: dict | None = None, timeout_s: float | None = None):
     """Match every micro-batch against the keyword list as it is when the batch runs."""

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions import text
-from lodestar.operators.lookup import bounded_broadcast
 from lodestar.sources.messages import RECORD_KEY
 from lodestar.streaming.runner import run_to_end, with_trigger, write_batch
 
@@ -65,9 +64,9 @@ def run_blacklist_word_count(stream: DataFrame, blacklist: DataFrame, out_dir: s
                              trigger: dict | None = None, timeout_s: float | None = None):
     """Per batch: counts of words not on the blacklist, and the total occurrences removed.
 
-    The blacklist is shipped to every task (after a size check) and joined with each batch.
+    Spark broadcasts the blacklist to every task as long as its bytes allow.
     """
-    bl = bounded_broadcast(blacklist.select("word").where(F.col("word").isNotNull()).distinct())
+    bl = blacklist.select("word").where(F.col("word").isNotNull()).distinct()
 
     def each(batch: DataFrame, batch_id: int) -> None:
         counts = words_of(batch).groupBy("word").agg(F.count(F.lit(1)).alias("num")).persist()

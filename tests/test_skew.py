@@ -1,22 +1,21 @@
 from pyspark.sql import functions as F
 
 from lodestar.operators import recommend as rec
-from lodestar.operators.skew import salt_counts, salted_join
+from lodestar.operators.skew import split_join
 
 
-def test_salted_join_equals_plain_join_with_a_hot_key(spark):
-    # Made-up rows: key 1 holds most rows on both sides, so it gets many salts.
+def test_split_join_equals_plain_join_with_a_hot_key(spark):
+    # Made-up rows: key 1 holds most rows on both sides, so it is split.
     left = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (3, 5), (3, 5)], "k long, a long")
     right = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 7), (4, 1)], "k long, b long")
-    counts = left.groupBy("k").count()
-    salts = salt_counts(counts, "k", F.col("count") * 50, 500)
-    assert {r["k"]: r["__s"] for r in salts.collect()}[1] == 30
-    got = salted_join(left, right, "k", salts)
+    work = left.groupBy("k").agg((F.count("a") * 50).alias("pairs"))
     want = left.join(right, "k")
-    assert got.count() == want.count() == 300 * 50 + 1 + 0
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    cond = salted_join(left, right, "k", salts, condition=F.col("a") < F.col("b"))
-    assert cond.exceptAll(want.where("a < b")).count() == 0 and cond.count() == want.where("a < b").count()
+    for per_task in (500, 10**9):
+        got = split_join(left, right, "k", work, per_task)
+        assert got.count() == want.count() == 300 * 50 + 1
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    some = split_join(left, right, "k", work, 500, F.col("a") < F.col("b"))
+    assert some.exceptAll(want.where("a < b")).count() == 0 and some.count() == want.where("a < b").count()
 
 
 def test_pairs_with_a_dominant_user(spark, monkeypatch):

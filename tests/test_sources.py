@@ -1,4 +1,6 @@
+import datetime
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -6,7 +8,7 @@ from lodestar.functions.text import split_fields
 from lodestar.sources import snapshots
 from lodestar.sources.files import compact_files
 from lodestar.sources.formats import read_libsvm, write_libsvm, write_text
-from lodestar.sources.paged import page_predicates, read_pages
+from lodestar.sources.paged import page_options, read_pages
 from lodestar.sources.tables import SCHEMAS, read_delimited, read_table, write_delimited
 
 
@@ -41,8 +43,15 @@ def test_pages_cover_every_row_once(spark):
     df = spark.createDataFrame(rows, "person_id long, name string")
     got = read_pages(df, "person_id", 10)
     assert got.count() == 26 and got.exceptAll(df).count() == 0
-    preds = page_predicates("person_id", [11, 21])
-    assert preds[0] == '"person_id" < 11' and preds[-1] == '"person_id" IS NULL' and len(preds) == 4
+    assert got.rdd.getNumPartitions() == 3
+    assert read_pages(df.limit(0), "person_id", 10).count() == 0
+
+
+def test_page_options_of_a_database_read():
+    day = datetime.date(2026, 1, 1)
+    assert page_options("born", day, datetime.date(2026, 3, 1), 25, 10) == {
+        "partitionColumn": "born", "lowerBound": "2026-01-01", "upperBound": "2026-03-01", "numPartitions": "3"}
+    assert page_options("born", None, None, 0, 10) == {}
 
 
 def test_snapshots_keep_versions(spark, scratch):
@@ -65,3 +74,16 @@ def test_compaction_bounds_files_and_keeps_source(spark, sf001, scratch):
     assert out.exceptAll(msgs).count() == 0 and msgs.exceptAll(out).count() == 0
     sizes = [os.path.getsize(os.path.join(scratch, "big", f)) for f in os.listdir(scratch + "/big") if f.endswith(".parquet")]
     assert parts >= 2 and max(sizes) <= 256 * 1024 * 1.1
+
+
+def test_compaction_never_puts_large_rows_together(spark, scratch):
+    # Made-up rows that don't compress: seven of 70 kB, one of 150 kB and many small ones.
+    rng = random.Random(4)
+    rows = [(i, rng.randbytes(n // 2).hex()) for i, n in enumerate([70_000] * 7 + [150_000] + [300] * 500)]
+    df = spark.createDataFrame(rows, "id long, body string").repartition(6)
+    files = compact_files(spark, df, scratch + "/out", target_bytes=100_000)
+    out = spark.read.parquet(scratch + "/out")
+    held = out.groupBy(F.input_file_name()).agg(F.sum(F.length("body")).alias("n"), F.count("id").alias("rows")).collect()
+    assert len(held) == files and all(r.n <= 100_000 or r.rows == 1 for r in held)
+    assert sorted(map(tuple, out.collect())) == rows
+    assert compact_files(spark, df.limit(0), scratch + "/none") == 1 and spark.read.parquet(scratch + "/none").count() == 0
