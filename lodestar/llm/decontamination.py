@@ -5,18 +5,20 @@ summed over Spark's tasks, gives the passages' latent space. Every document is r
 windows; a window is a candidate where its cosine with a passage is high. A candidate counts only if the
 longest common subsequence of words covers enough of the passage, and of its answer too.
 
-The benchmark is the query set: it is taken in blocks of bounded size, each small enough to send to every
-task, and each document is compared where it lies, without a shuffle.
+The benchmark is the query set: it is taken in groups of no more passages than the latent space has dimensions,
+so that each passage lies whole in it. A few groups at a time are sent to every task, and each document is
+compared where it lies, without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.text import add_columns, chunks, text_bytes, word_hashes
@@ -25,6 +27,8 @@ STEP = 16  # words; windows are two steps long, so a run of one step lies whole
 PASSAGE = 60
 LEAST_WORDS = 8
 RANK = 256
+#: Groups of up to RANK passages sent to the tasks together, each of 15 MB at most.
+GROUPS = 8
 SLOTS = 1 << 18
 #: Least cosine of a candidate, then the least shares of passage and answer in the common subsequence.
 COSINE = 0.42
@@ -65,7 +69,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """A block of benchmark passages in their latent space."""
+    """A group of benchmark passages in their latent space."""
 
     items: list[int]
     words: list[list[int]]
@@ -110,9 +114,8 @@ class Passages:
                 k = some[rows[first[i]]]
                 yield int(starts[k]), int(ends[k]), int(j)
 
-    def matches(self, owner: np.ndarray, h: np.ndarray, texts: int) -> list[list[tuple[int, float]]]:
-        """For each text the benchmark items it holds, with the largest covered share of a passage."""
-        found: list[dict[int, float]] = [{} for _ in range(texts)]
+    def match(self, owner: np.ndarray, h: np.ndarray, found: list[dict[int, float]]) -> None:
+        """Add to each text's ``found`` the benchmark items it holds, with the largest covered share of a passage."""
         for start, end, j in self.candidates(owner, h):
             doc, item, passage = int(owner[start]), self.items[j], self.words[j]
             if found[doc].get(item, 0) == 1:
@@ -125,7 +128,6 @@ class Passages:
             answer = self.answers[j]
             if share >= COVERED and common_words(answer, near) >= COVERED * len(answer):
                 found[doc][item] = max(share, found[doc].get(item, 0))
-        return [sorted(x.items()) for x in found]
 
 
 def _vectors(words: list[list[int]], vocabulary: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -175,26 +177,31 @@ def passages_of(text: str, answer: str | None = None) -> list[tuple[list[int], l
     return out
 
 
-def index(benchmark: DataFrame, idf: np.ndarray, block_bytes: int = 8 << 20) -> Iterator[Passages]:
-    """Passages of (item_id, text and, if present, answer), in blocks of about ``block_bytes`` of text."""
-    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // block_bytes + 1
-    spark = benchmark.sparkSession
-    for block in range(blocks):
-        items, words, answers = [], [], []
-        for row in benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toLocalIterator():
+def index(benchmark: DataFrame, idf: np.ndarray) -> Iterator[Passages]:
+    """Passages of (item_id, text and, if present, answer), in groups of up to RANK."""
+    def passages() -> Iterator[tuple[int, list[int], list[int]]]:
+        for row in benchmark.toLocalIterator():
             for passage, answer in passages_of(row.text or "", row["answer"] if "answer" in benchmark.columns else None):
-                items.append(row.item_id)
-                words.append(passage)
-                answers.append(answer)
-        if not words:
-            continue
+                yield row.item_id, passage, answer
+
+    spark, left = benchmark.sparkSession, passages()
+    while group := list(islice(left, RANK)):
+        items, words, answers = map(list, zip(*group))
         vocabulary = np.unique(np.concatenate([np.array(w, np.uint64) for w in words]))
         signed = [([x - (1 << 64) if x >> 63 else x for x in w],) for w in words]
         space = latent_space(spark.createDataFrame(signed, "words array<bigint>"), vocabulary, idf)
         yield Passages(items, words, answers, idf, vocabulary, space, _vectors(words, vocabulary, idf) @ space)
 
 
+def _merged(matches: Column) -> Column:
+    """One match for each item, with its largest share."""
+    def best(item: Column) -> Column:
+        shares = F.transform(F.filter(matches, lambda m: m["item_id"] == item), lambda m: m["share"])
+        return F.struct(item.alias("item_id"), F.array_max(shares).alias("share"))
+
+    return F.transform(F.array_sort(F.array_distinct(matches["item_id"])), best)
+
+
 def search(docs: DataFrame, benchmark: DataFrame, columns: list[str] | None = None, name: str = "matches") -> DataFrame:
     """``columns`` of ``docs`` (doc_id if not given) with column ``name``: the benchmark items in the whole ``text``.
 
@@ -205,16 +212,20 @@ def search(docs: DataFrame, benchmark: DataFrame, columns: list[str] | None = No
     spark, idf = docs.sparkSession, rarity(docs)
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())]))
     found, blocks = docs, []
-    for block in index(benchmark.where("item_id IS NOT NULL"), idf):
+    groups = index(benchmark.where("item_id IS NOT NULL"), idf)
+    while block := list(islice(groups, GROUPS)):
         shared = spark.sparkContext.broadcast(block)
 
         def compute(_: pa.Array, data: np.ndarray, at: np.ndarray, shared=shared) -> list[pa.Array]:
-            matches = shared.value.matches(*word_hashes(data, at), len(at) - 1)
-            return [pa.array([[{"item_id": i, "share": s} for i, s in m] for m in matches], kind)]
+            owner, h = word_hashes(data, at)
+            matches: list[dict[int, float]] = [{} for _ in range(len(at) - 1)]
+            for group in shared.value:
+                group.match(owner, h, matches)
+            return [pa.array([[{"item_id": i, "share": s} for i, s in sorted(m.items())] for m in matches], kind)]
 
         blocks.append(f"__block{len(blocks)}")
         found = add_columns(found, [*dict.fromkeys([*columns, "text"]), *blocks[:-1]], f"{blocks[-1]} {MATCHES}", compute)
-    every = F.concat(*blocks) if blocks else F.array().cast(MATCHES)
+    every = _merged(F.concat(*blocks)) if len(blocks) > 1 else F.col(blocks[0]) if blocks else F.array().cast(MATCHES)
     return found.select(*(found[f"`{c}`"] for c in columns), every.alias(name))
 
 

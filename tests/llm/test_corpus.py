@@ -123,6 +123,19 @@ def test_benchmark_passages_and_paraphrases_are_found(spark, odd):
     assert decontamination.drop_contaminated(odd, benchmark.limit(0)).count() == odd.count()
 
 
+def test_copies_are_found_in_a_large_benchmark(spark):
+    rng = random.Random(31)
+    items = [" ".join(words(rng, rng.randint(20, 59))) for _ in range(3000)]
+    copied = rng.sample(range(3000), 150)
+    texts = []
+    for i in copied:  # one word in nine is replaced, so that no long run is left
+        item = [rng.choice(words(rng, 3)) if k % 9 == 8 else w for k, w in enumerate(items[i].split())]
+        texts.append(" ".join(words(rng, 60) + item + words(rng, 60)))
+    found = decontamination.search(frame(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    got = {(r.doc_id, m.item_id) for r in found.collect() for m in r.matches}
+    assert len(got & set(enumerate(copied))) >= 148
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):
