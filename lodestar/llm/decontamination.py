@@ -1,8 +1,9 @@
 """Documents that contain or paraphrase benchmark passages, found by latent semantic retrieval.
 
-Benchmark texts are cut into passages and weighted by TF-IDF. A randomised singular value decomposition,
+Benchmark texts are cut into overlapping passages. A long run of a passage's words in unbroken order is a copy by
+itself. To find paraphrases, passages are weighted by TF-IDF. A randomised singular value decomposition,
 summed over Spark's tasks, gives the passages' latent space. Every document is read in overlapping word
-windows; a window is a candidate where its cosine with a passage is high. A candidate counts only if the
+windows; a window is a candidate where its cosine with a passage is high. Such a candidate counts only if the
 longest common subsequence of words covers enough of the passage, and of its answer too.
 
 The benchmark is the query set: it is taken in groups of no more passages than the latent space has dimensions,
@@ -14,18 +15,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.text import add_columns, chunks, text_bytes, word_hashes
+from lodestar.llm.text import add_columns, chunks, mix, text_bytes, word_hashes
 
 STEP = 16  # words; windows are two steps long, so a run of one step lies whole in some window
 PASSAGE = 60
 LEAST_WORDS = 8
+RUN = 13  # words in unbroken order that make a copy; of a shorter passage, all
 RANK = 256
 #: Groups of up to RANK passages sent to the tasks together, each of 15 MB at most.
 GROUPS = 8
@@ -67,6 +69,29 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return np.log((seen[SLOTS] + 1) / (seen[:SLOTS] + 0.5)).clip(0.01).astype(np.float32)
 
 
+def run_hashes(h: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the runs of ``length`` words that begin at ``starts``."""
+    out = np.zeros(len(starts), np.uint64)
+    for k in range(length):
+        out = mix(out + h[starts + k])
+    return out
+
+
+def runs_of(words: list[list[int]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By length, the sorted hashes of the runs that make a copy, and the passage of each."""
+    found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for j, passage in enumerate(words):
+        length = min(RUN, len(passage))
+        starts = np.arange(len(passage) - length + 1)
+        found.setdefault(length, []).append((run_hashes(np.array(passage, np.uint64), starts, length), np.full(len(starts), j)))
+    out = {}
+    for length, parts in found.items():
+        keys, passages = map(np.concatenate, zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        out[length] = keys[order], passages[order]
+    return out
+
+
 @dataclass
 class Passages:
     """A group of benchmark passages in their latent space."""
@@ -78,22 +103,41 @@ class Passages:
     vocabulary: np.ndarray
     space: np.ndarray
     latent: np.ndarray
+    runs: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    def known(self, h: np.ndarray) -> np.ndarray:
+        """Each word's place in the vocabulary, or -1."""
+        known = np.minimum(np.searchsorted(self.vocabulary, h), len(self.vocabulary) - 1)
+        known[self.vocabulary[known] != h] = -1
+        return known
 
-    def candidates(self, owner: np.ndarray, h: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def copies(self, owner: np.ndarray, h: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(first word, last word, passage) of the runs that are in a passage word by word."""
+        strange = np.concatenate([[0], np.cumsum(known < 0)])
+        for length, (keys, passages) in self.runs.items():
+            if length > len(h):
+                continue
+            last = len(h) - length + 1
+            starts = np.flatnonzero((strange[length:] == strange[:last]) & (owner[length - 1:] == owner[:last]))
+            code = run_hashes(h, starts, length)
+            first = np.searchsorted(keys, code)
+            for i in np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == code):
+                for j in passages[first[i]:np.searchsorted(keys, code[i], "right")]:
+                    yield int(starts[i]), int(starts[i]) + length, int(j)
+
+    def candidates(self, owner: np.ndarray, h: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(first word, last word, passage) of the windows that resemble a passage."""
         n = len(h)
         heads = np.flatnonzero(np.diff(owner, prepend=-1))
         place = np.arange(n) - np.repeat(heads, np.diff(np.append(heads, n)))
         starts = np.flatnonzero(place % STEP == 0)
-        if not len(starts) or not len(self.vocabulary):
+        if not len(starts):
             return
         after = np.append(starts[1:], n)
         second = np.append(after[1:], n)  # end of the step behind, which counts if it is of the same text
         joined = np.append(owner[starts[1:]] == owner[starts[:-1]], False)
         ends = np.where(joined, second, after)
         weight = self.idf[(h % np.uint64(SLOTS)).astype(np.int64)]
-        known = np.minimum(np.searchsorted(self.vocabulary, h), len(self.vocabulary) - 1)
-        known[self.vocabulary[known] != h] = -1
         mass = np.concatenate([[0.0], np.cumsum(weight.astype(np.float64) ** 2)])
         shared = np.concatenate([[0.0], np.cumsum(np.where(known >= 0, weight, 0).astype(np.float64) ** 2)])
         norm2 = mass[ends] - mass[starts]
@@ -116,7 +160,9 @@ class Passages:
 
     def match(self, owner: np.ndarray, h: np.ndarray, found: list[dict[int, float]]) -> None:
         """Add to each text's ``found`` the benchmark items it holds, with the largest covered share of a passage."""
-        for start, end, j in self.candidates(owner, h):
+        known = self.known(h)
+        copies = ((*place, True) for place in self.copies(owner, h, known))
+        for start, end, j, copy in chain(copies, ((*place, False) for place in self.candidates(owner, h, known))):
             doc, item, passage = int(owner[start]), self.items[j], self.words[j]
             if found[doc].get(item, 0) == 1:
                 continue
@@ -126,7 +172,7 @@ class Passages:
             near = h[first:last].tolist()
             share = common_words(passage, near) / room
             answer = self.answers[j]
-            if share >= COVERED and common_words(answer, near) >= COVERED * len(answer):
+            if copy or share >= COVERED and common_words(answer, near) >= COVERED * len(answer):
                 found[doc][item] = max(share, found[doc].get(item, 0))
 
 
@@ -162,15 +208,18 @@ def latent_space(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, r
 
 
 def passages_of(text: str, answer: str | None = None) -> list[tuple[list[int], list[int]]]:
-    """(words, answer) of each passage, as hashes. Without a given answer it is a passage's last sentence."""
+    """(words, answer) of each passage, as hashes. Without a given answer it is a passage's last sentence.
+
+    A long text is cut evenly, and once more half a passage further on, so that what lies across a cut is whole too.
+    """
     def hashed(s: str) -> list[int]:
         return word_hashes(*text_bytes(pa.array([s])))[1].tolist()
 
     words = text.split()
     n = -(-len(words) // PASSAGE)
     out = []
-    for i in range(n):
-        part = words[i * len(words) // n:(i + 1) * len(words) // n]
+    for i in range(2 * n - 1):
+        part = words[i * len(words) // (2 * n):(i + 2) * len(words) // (2 * n)]
         last = max((k + 1 for k, w in enumerate(part[:-1]) if w[-1] in ".?!"), default=0)
         if len(part) >= LEAST_WORDS:
             out.append((hashed(" ".join(part)), hashed(answer) if answer else hashed(" ".join(part[last:]))))
@@ -190,7 +239,8 @@ def index(benchmark: DataFrame, idf: np.ndarray) -> Iterator[Passages]:
         vocabulary = np.unique(np.concatenate([np.array(w, np.uint64) for w in words]))
         signed = [([x - (1 << 64) if x >> 63 else x for x in w],) for w in words]
         space = latent_space(spark.createDataFrame(signed, "words array<bigint>"), vocabulary, idf)
-        yield Passages(items, words, answers, idf, vocabulary, space, _vectors(words, vocabulary, idf) @ space)
+        yield Passages(items, words, answers, idf, vocabulary, space, _vectors(words, vocabulary, idf) @ space,
+                       runs_of(words))
 
 
 def _merged(matches: Column) -> Column:

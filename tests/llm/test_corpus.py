@@ -136,6 +136,16 @@ def test_copies_are_found_in_a_large_benchmark(spark):
     assert len(got & set(enumerate(copied))) >= 148
 
 
+def test_partial_copies_are_found(spark):
+    rng = random.Random(32)
+    items = [" ".join(words(rng, 40)) + ". " + " ".join(words(rng, 12)) + "." for _ in range(30)] + [" ".join(words(rng, 120)) for _ in range(30)]
+    # Without the last sentence; across the middle of a long item; and a run too short to be a copy.
+    parts = [item.split()[:40] if i < 30 else item.split()[40:80] for i, item in enumerate(items)] + [items[0].split()[5:15]]
+    texts = [" ".join(words(rng, 50) + part + words(rng, 50)) for part in parts]
+    found = decontamination.search(frame(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, m.item_id) for r in found.collect() for m in r.matches} == {(i, i) for i in range(60)}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):
