@@ -3,7 +3,7 @@
 Benchmark texts are cut into overlapping passages. A long run of a passage's words in unbroken order is a copy by
 itself. To find paraphrases, passages are weighted by TF-IDF. A randomised singular value decomposition,
 summed over Spark's tasks, gives the passages' latent space. Every document is read in overlapping word
-windows; a window is a candidate where its cosine with a passage is high. Such a candidate counts only if the
+windows; a window is a candidate where its cosine with a passage is high, or where it holds most of a short passage. Such a candidate counts only if the
 longest common subsequence of words covers enough of the passage, and of its answer too.
 
 The benchmark is the query set: it is taken in groups of no more passages than the latent space has dimensions,
@@ -26,14 +26,16 @@ from lodestar.llm.text import add_columns, chunks, mix, text_bytes, word_hashes
 
 STEP = 16  # words; windows are two steps long, so a run of one step lies whole in some window
 PASSAGE = 60
-LEAST_WORDS = 8
+LEAST_WORDS = 8  # of a passage whose paraphrases are told from chance; a shorter one is found word by word
 RUN = 13  # words in unbroken order that make a copy; of a shorter passage, all
 RANK = 256
 #: Groups of up to RANK passages sent to the tasks together, each of 15 MB at most.
 GROUPS = 8
 SLOTS = 1 << 18
-#: Least cosine of a candidate, then the least shares of passage and answer in the common subsequence.
+#: Least cosine of a candidate, or else the share of a passage's weight in it; then the least shares of passage and
+#: answer in the common subsequence.
 COSINE = 0.42
+HELD = 0.5
 COVERED = 0.6
 MATCHES = "array<struct<item_id:bigint,share:double>>"
 
@@ -69,12 +71,13 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return np.log((seen[SLOTS] + 1) / (seen[:SLOTS] + 0.5)).clip(0.01).astype(np.float32)
 
 
-def run_hashes(h: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the runs of ``length`` words that begin at ``starts``."""
-    out = np.zeros(len(starts), np.uint64)
+def run_hashes(h: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the runs of ``length`` words that begin at each place."""
+    out = np.zeros(len(h) - length + 1, np.uint64)
     for k in range(length):
-        out = mix(out + h[starts + k])
-    return out
+        out *= np.uint64(0x9E3779B97F4A7C15)
+        out += h[k:k + len(out)]
+    return mix(out)
 
 
 def runs_of(words: list[list[int]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -82,8 +85,8 @@ def runs_of(words: list[list[int]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     for j, passage in enumerate(words):
         length = min(RUN, len(passage))
-        starts = np.arange(len(passage) - length + 1)
-        found.setdefault(length, []).append((run_hashes(np.array(passage, np.uint64), starts, length), np.full(len(starts), j)))
+        keys = run_hashes(np.array(passage, np.uint64), length)
+        found.setdefault(length, []).append((keys, np.full(len(keys), j)))
     out = {}
     for length, parts in found.items():
         keys, passages = map(np.concatenate, zip(*parts))
@@ -103,6 +106,7 @@ class Passages:
     vocabulary: np.ndarray
     space: np.ndarray
     latent: np.ndarray
+    least: np.ndarray  # weight that a window shares with each passage if it holds most of it
     runs: dict[int, tuple[np.ndarray, np.ndarray]]
 
     def known(self, h: np.ndarray) -> np.ndarray:
@@ -119,7 +123,7 @@ class Passages:
                 continue
             last = len(h) - length + 1
             starts = np.flatnonzero((strange[length:] == strange[:last]) & (owner[length - 1:] == owner[:last]))
-            code = run_hashes(h, starts, length)
+            code = run_hashes(h, length)[starts]
             first = np.searchsorted(keys, code)
             for i in np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == code):
                 for j in passages[first[i]:np.searchsorted(keys, code[i], "right")]:
@@ -141,22 +145,25 @@ class Passages:
         mass = np.concatenate([[0.0], np.cumsum(weight.astype(np.float64) ** 2)])
         shared = np.concatenate([[0.0], np.cumsum(np.where(known >= 0, weight, 0).astype(np.float64) ** 2)])
         norm2 = mass[ends] - mass[starts]
-        # No cosine exceeds the share of a window's weight that lies in the passages' vocabulary.
-        likely = np.flatnonzero((shared[ends] - shared[starts]) >= COSINE ** 2 * norm2)
+        # A window shares no more weight with a passage than it has in the passages' vocabulary.
+        likely = np.flatnonzero((shared[ends] - shared[starts]) >= np.minimum(COSINE ** 2 * norm2, self.least.min() ** 2))
         for at in range(0, len(likely), 1024):
             some = likely[at:at + 1024]
-            length = ends[some] - starts[some]
+            steps = np.union1d(some, some[joined[some]] + 1)  # windows overlap, so each step is summed once
+            length = after[steps] - starts[steps]
             begin = np.cumsum(length) - length
-            index = np.repeat(starts[some] - begin, length) + np.arange(length.sum())
-            rows = np.repeat(np.arange(len(some)), length)
+            index = np.repeat(starts[steps] - begin, length) + np.arange(length.sum())
+            rows = np.repeat(np.arange(len(steps)), length)
             inside = known[index] >= 0
             index, rows = index[inside], rows[inside]
             first = np.flatnonzero(np.diff(rows, prepend=-1))
-            sums = np.add.reduceat(self.space[known[index]] * weight[index, None], first, axis=0)
-            cosines = sums @ self.latent.T / np.sqrt(norm2[some[rows[first]]])[:, None]
-            for i, j in zip(*np.nonzero(cosines >= COSINE)):
-                k = some[rows[first[i]]]
-                yield int(starts[k]), int(ends[k]), int(j)
+            products = np.zeros((len(steps) + 1, len(self.latent)), np.float32)  # the last stands for no second step
+            products[rows[first]] = np.add.reduceat(self.space[known[index]] * weight[index, None], first, axis=0) @ self.latent.T
+            here = np.searchsorted(steps, some)
+            products = products[here] + products[np.where(joined[some], here + 1, -1)]
+            enough = np.minimum(COSINE * np.sqrt(norm2[some])[:, None], self.least)
+            for i, j in zip(*np.nonzero(products >= enough)):
+                yield int(starts[some[i]]), int(ends[some[i]]), int(j)
 
     def match(self, owner: np.ndarray, h: np.ndarray, found: list[dict[int, float]]) -> None:
         """Add to each text's ``found`` the benchmark items it holds, with the largest covered share of a passage."""
@@ -170,7 +177,10 @@ class Passages:
             first = max(int(np.searchsorted(owner, doc)), start - room)
             last = min(int(np.searchsorted(owner, doc, "right")), end + room)
             near = h[first:last].tolist()
-            share = common_words(passage, near) / room
+            spans = [near]
+            if room <= STEP:  # a short passage's words must stand close together, or chance brings enough of them
+                spans = [near[k:k + 2 * room] for k in range(0, max(1, len(near) - room), max(1, room // 2))]
+            share = max(common_words(passage, span) for span in spans) / room
             answer = self.answers[j]
             if copy or share >= COVERED and common_words(answer, near) >= COVERED * len(answer):
                 found[doc][item] = max(share, found[doc].get(item, 0))
@@ -221,17 +231,24 @@ def passages_of(text: str, answer: str | None = None) -> list[tuple[list[int], l
     for i in range(2 * n - 1):
         part = words[i * len(words) // (2 * n):(i + 2) * len(words) // (2 * n)]
         last = max((k + 1 for k, w in enumerate(part[:-1]) if w[-1] in ".?!"), default=0)
-        if len(part) >= LEAST_WORDS:
-            out.append((hashed(" ".join(part)), hashed(answer) if answer else hashed(" ".join(part[last:]))))
+        out.append((hashed(" ".join(part)), hashed(answer) if answer else hashed(" ".join(part[last:]))))
     return out
 
 
-def index(benchmark: DataFrame, idf: np.ndarray) -> Iterator[Passages]:
-    """Passages of (item_id, text and, if present, answer), in groups of up to RANK."""
+def index(benchmark: DataFrame, idf: np.ndarray, texts: int) -> Iterator[Passages]:
+    """Passages of (item_id, text and, if present, answer), in groups of up to RANK.
+
+    A few words are no trace of the benchmark if some of ``texts`` documents would hold them all by chance.
+    """
+    def weights(passage: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        different, n = np.unique(np.array(passage, np.uint64), return_counts=True)
+        return idf[(different % np.uint64(SLOTS)).astype(np.int64)], n
+
     def passages() -> Iterator[tuple[int, list[int], list[int]]]:
         for row in benchmark.toLocalIterator():
             for passage, answer in passages_of(row.text or "", row["answer"] if "answer" in benchmark.columns else None):
-                yield row.item_id, passage, answer
+                if len(passage) >= LEAST_WORDS or weights(passage)[0].sum() > np.log(max(1, texts)):
+                    yield row.item_id, passage, answer
 
     spark, left = benchmark.sparkSession, passages()
     while group := list(islice(left, RANK)):
@@ -239,8 +256,11 @@ def index(benchmark: DataFrame, idf: np.ndarray) -> Iterator[Passages]:
         vocabulary = np.unique(np.concatenate([np.array(w, np.uint64) for w in words]))
         signed = [([x - (1 << 64) if x >> 63 else x for x in w],) for w in words]
         space = latent_space(spark.createDataFrame(signed, "words array<bigint>"), vocabulary, idf)
-        yield Passages(items, words, answers, idf, vocabulary, space, _vectors(words, vocabulary, idf) @ space,
-                       runs_of(words))
+        latent = _vectors(words, vocabulary, idf) @ space
+        least = np.array([HELD * np.linalg.norm(np.prod(weights(w), axis=0)) for w in words], np.float32)
+        short = np.array([len(w) < LEAST_WORDS for w in words])
+        latent[short], least[short] = 0, np.inf
+        yield Passages(items, words, answers, idf, vocabulary, space, latent, least, runs_of(words))
 
 
 def _merged(matches: Column) -> Column:
@@ -255,14 +275,15 @@ def _merged(matches: Column) -> Column:
 def search(docs: DataFrame, benchmark: DataFrame, columns: list[str] | None = None, name: str = "matches") -> DataFrame:
     """``columns`` of ``docs`` (doc_id if not given) with column ``name``: the benchmark items in the whole ``text``.
 
-    Each match has the item's id and the share of a passage's words found in order. Null and empty texts,
-    benchmark passages under eight words and items without an id or text match nothing; repeated items match once.
+    Each match has the item's id and the share of a passage's words found in order. Items under eight words match
+    word by word only, and not at all if their words are so common that they meet by chance. Null and empty texts
+    and items without an id or text match nothing; repeated items match once.
     """
     columns = [c for c in columns or ["doc_id"] if c != name]
     spark, idf = docs.sparkSession, rarity(docs)
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())]))
     found, blocks = docs, []
-    groups = index(benchmark.where("item_id IS NOT NULL"), idf)
+    groups = index(benchmark.where("item_id IS NOT NULL"), idf, docs.count())
     while block := list(islice(groups, GROUPS)):
         shared = spark.sparkContext.broadcast(block)
 

@@ -146,6 +146,22 @@ def test_partial_copies_are_found(spark):
     assert {(r.doc_id, m.item_id) for r in found.collect() for m in r.matches} == {(i, i) for i in range(60)}
 
 
+def test_short_items_are_found_in_longer_text(spark):
+    rng = random.Random(33)
+    rare = ["".join(rng.choices(SYLLABLES["en"], k=5)) for _ in range(560)]
+    items = [" ".join(rare[9 * i:9 * i + 9]) for i in range(40)] + [" ".join(rare[360 + 5 * i:365 + 5 * i]) for i in range(40)]
+    items += ["the", "er on"]
+    texts = []
+    for i, item in enumerate(items[:80]):
+        w = item.split()
+        if i < 40:
+            w[2] = w[6] = "reworded"
+        texts.append(" ".join(words(rng, 60) + w + words(rng, 60)) + " er on the")
+    found = decontamination.search(frame(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    got = {(r.doc_id, m.item_id) for r in found.collect() for m in r.matches}
+    assert got == {(i, i) for i in range(80)}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):
