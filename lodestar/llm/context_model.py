@@ -3,8 +3,8 @@
 Each byte is coded as eight binary decisions. For every decision there is a tree of contexts: none, the last
 byte, the last two and so on. Each context predicts by the Krichevsky-Trofimov estimate of its counts, and
 the tree mixes the depths by how well each explained the corpus. Counts are taken over the whole training
-corpus in Spark. The mixed predictions of the byte runs that occur are worked out once and sent to the tasks;
-their number is bounded by leaving out the rarest runs, whose contexts then end one byte earlier.
+corpus in Spark. The mixed predictions of all byte runs that occur are worked out once and sent to the tasks, so
+the runs of the training corpus must fit in a task's memory.
 
 Texts are modelled as their tokens are: letters A to Z in lower case, words parted by one space, then one end.
 Beside the model's score there is a simple base for comparison: word counts with additive smoothing. Words so
@@ -29,7 +29,6 @@ DEPTH = 5
 EDGE = 0xFF
 SMOOTHING = 0.1
 MAX_FREQUENT = 1_000_000
-MAX_RUNS = 1_000_000
 #: Different keys that a task counts in memory before it hands them on.
 MOST_HELD = 1_500_000
 
@@ -220,18 +219,6 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "kind string, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def least_count(found: DataFrame, most: int) -> int:
-    """The least ``n`` that no more than about ``most`` rows reach, from a histogram in steps of a tenth."""
-    steps = found.groupBy(F.floor(F.log2("n") * 7).alias("step")).agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("least"))
-    total, least = 0, 1 << 62
-    for step in steps.orderBy(F.desc("step")).collect():
-        total += step.rows
-        if total > most:
-            return least
-        least = step.least
-    return 1
-
-
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte) of every row of ``docs``.
 
@@ -247,8 +234,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts = counts.where("kind = 't'").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     tokens, floor = totals[0] + texts, SMOOTHING
     size = tokens + SMOOTHING * (totals[1] + (texts > 0) + 1)
-    found = counts.where("kind = 'r'").select("key", "n")
-    codes = found.where(F.col("n") >= least_count(found, MAX_RUNS)).toArrow()
+    codes = counts.where("kind = 'r'").select("key", "n").toArrow()
     often = max(2, -(-tokens // MAX_FREQUENT))  # no more than MAX_FREQUENT words can reach it
     frequent = counts.where(f"kind = 'w' AND n >= {often}").select("key", "n").toArrow().sort_by("key")
     model = spark.sparkContext.broadcast((

@@ -258,6 +258,12 @@ def test_context_tree_is_a_distribution_and_nears_the_sources_entropy(spark, odd
     assert context_model.score(odd, docs.limit(0)).where("n_known = 0").count() == odd.count()
 
 
+def test_rare_runs_are_learned(spark):
+    letters = np.random.default_rng(34).integers(97, 123, 1_400_000).astype(np.uint8).tobytes().decode()
+    training = frame(spark, [letters[i:i + 1000] for i in range(0, len(letters), 1000)])  # nearly every run occurs once
+    assert context_model.score(frame(spark, [letters[:1000]]), training).first().bits_per_byte < 4.8
+
+
 def test_word_base_matches_plain_counts(spark, odd):
     small = odd.where("doc_id is null or length(text) < 1000 or text is null")
     texts = [r.text or "" for r in small.collect()]
