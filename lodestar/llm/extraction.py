@@ -2,7 +2,8 @@
 
 Each paragraph earns points for its length and commas, less the share of its text inside links, and passes
 them to its ancestors, half as many at each step up. The ancestor with most points holds the article; its
-siblings are kept if they earned a good part of as much. Navigation, forms, notices and the like never count.
+siblings are kept if they earned a good part of as much. Navigation, forms and the like never count; what is only named like them goes
+unless it holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: A new one of these ends an open one in the same list, table or row.
 ENDS_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = {"ul", "ol", "dl", "table"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLE = {"article": 25.0, "main": 25.0}
 
 
@@ -36,6 +38,7 @@ class PageTree(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.parent, self.tags = [-1], ["#page"]
+        self.named: set[int] = set()  # containers with a name that marks what is not the article
         self.open: list[tuple[str, int]] = [("#page", 0)]  # tag and container of each open element
         self.skip = self.link = 0
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
@@ -73,18 +76,20 @@ class PageTree(HTMLParser):
                     break
         if tag in EMPTY:
             return
-        aside = tag in SKIPPED or tag not in ("html", "body", "article", "main") and any(
-            k in ("class", "id", "role") and v and ASIDE.search(v) for k, v in attrs)
-        if aside:
+        named = tag not in ("html", "body", "article", "main") and any(
+            k in ("class", "id", "role") and v and ASIDE.search(v) for k, v in attrs if k != "id" or tag not in HEADINGS)
+        if tag in SKIPPED or named and tag not in BLOCKS:
             self.end_block() if tag in BLOCKS or tag in SKIPPED else None
             self.skip += 1
             self.open.append((tag, -1))
             return
         container = self.open[-1][1]
-        if tag in BLOCKS and tag != "p" and container >= 0:
+        if tag in BLOCKS and (tag != "p" or named) and container >= 0:
             self.parent.append(container)
             self.tags.append(tag)
             container = len(self.tags) - 1
+            if named:
+                self.named.add(container)
         elif container < 0:
             self.skip += 1
         self.link += tag == "a"
@@ -105,10 +110,19 @@ class PageTree(HTMLParser):
 def main_text(html: str) -> str:
     """The article's blocks in page order, one a line; empty if the page has no text outside its frame."""
     page = PageTree(html)
-    if not page.blocks:
+    plain = [0] * len(page.tags)  # characters outside links
+    for container, text, linked in page.blocks:
+        plain[container] += max(0, len(text) - linked)
+    for k in range(len(plain) - 1, 0, -1):
+        plain[page.parent[k]] += plain[k]
+    gone = [False] * len(plain)
+    for k in range(1, len(plain)):  # parents come before their children
+        gone[k] = gone[page.parent[k]] or k in page.named and 2 * plain[k] <= plain[0]
+    blocks = [block for block in page.blocks if not gone[block[0]]]
+    if not blocks:
         return ""
     points = [ARTICLE.get(tag, 0.0) for tag in page.tags]
-    for container, text, linked in page.blocks:
+    for container, text, linked in blocks:
         gain = (1 + text.count(",") + min(len(text) / 100, 30)) * (1 - min(1.0, linked / len(text)))
         while container >= 0 and gain > 0.01:
             points[container] += gain
@@ -116,9 +130,9 @@ def main_text(html: str) -> str:
     best = max(range(len(points)), key=lambda k: (points[k], -k))
     kept = {best} | {k for k in range(1, len(points)) if page.parent[k] == page.parent[best] and points[k] >= max(10, points[best] / 4)}
     inside = [False] * len(points)
-    for k in range(len(points)):  # parents come before their children
+    for k in range(len(points)):
         inside[k] = k in kept or page.parent[k] >= 0 and inside[page.parent[k]]
-    return "\n".join(text for container, text, _ in page.blocks if inside[container])
+    return "\n".join(text for container, text, _ in blocks if inside[container])
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -287,6 +287,13 @@ def test_main_text_leaves_the_frame_out(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_names_alone_do_not_remove_an_article():
+    body = "Long text, with commas. " * 20
+    for name in ("content has-sidebar", "post no-comments"):
+        html = f"""<div class="{name}"><h2 id="related-work">Related work</h2><p>{body}</p><div class="sidebar">Other</div></div>"""
+        assert extraction.main_text(html) == f"Related work\n{body.strip()}"
+
+
 def test_shards_keep_their_limit(spark, odd):
     rng = random.Random(12)
     docs = frame(spark, ["x" * rng.randint(1, 900) for _ in range(500)] + ["y" * 5000])
