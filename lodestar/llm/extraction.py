@@ -2,7 +2,8 @@
 
 Each paragraph earns points for its length and commas, less the share of its text inside links, and passes
 them to its ancestors, half as many at each step up. The ancestor with most points holds the article; its
-siblings are kept if they earned a good part of as much. Navigation, forms and the like never count; what is only named like them goes
+siblings are kept if they earned a good part of as much, or are headings or text of some length with few links. An
+<article> around it is kept whole. Navigation, forms and the like never count; what is only named like them goes
 unless it holds most of the page's text.
 """
 
@@ -29,6 +30,8 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 ENDS_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = {"ul", "ol", "dl", "table"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Characters from which text beside the article's container belongs to it, and the most of them in links.
+LONG, LINKED = 80, 0.25
 ARTICLE = {"article": 25.0, "main": 25.0}
 
 
@@ -128,11 +131,19 @@ def main_text(html: str) -> str:
             points[container] += gain
             container, gain = page.parent[container], gain / 2
     best = max(range(len(points)), key=lambda k: (points[k], -k))
-    kept = {best} | {k for k in range(1, len(points)) if page.parent[k] == page.parent[best] and points[k] >= max(10, points[best] / 4)}
+    around = best
+    while around > 0 and page.tags[around] != "article":
+        around = page.parent[around]
+    best = around if around > 0 else best
+    beside = page.parent[best]
+    kept = {best} | {k for k in range(1, len(points)) if page.parent[k] == beside and points[k] >= max(10, points[best] / 4)}
+    kept |= {container for container, text, linked in blocks if page.parent[container] == beside and linked <= LINKED * len(text)
+             and (page.tags[container] in HEADINGS or page.tags[container] == "section" and len(text) >= LONG)}
     inside = [False] * len(points)
     for k in range(len(points)):
         inside[k] = k in kept or page.parent[k] >= 0 and inside[page.parent[k]]
-    return "\n".join(text for container, text, _ in blocks if inside[container])
+    return "\n".join(text for container, text, linked in blocks
+                     if inside[container] or container == beside and len(text) >= LONG and linked <= LINKED * len(text))
 
 
 def extract(pages: DataFrame) -> DataFrame:

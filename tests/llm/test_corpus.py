@@ -287,6 +287,13 @@ def test_main_text_leaves_the_frame_out(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_main_text_keeps_the_whole_article():
+    lead, body = "A lead of some length, which says in a sentence or two what the text below is about.", "Long text, with commas. " * 300
+    for tag in ("article", "div"):
+        got = extraction.main_text(f"<body><{tag}><h1>Title</h1><p>{lead}</p><div><p>{body}</p></div></{tag}></body>")
+        assert got == f"Title\n{lead}\n{body.strip()}"
+
+
 def test_names_alone_do_not_remove_an_article():
     body = "Long text, with commas. " * 20
     for name in ("content has-sidebar", "post no-comments"):
