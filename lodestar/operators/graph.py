@@ -2,8 +2,8 @@
 
 Each round every vertex takes the smallest label among itself and its neighbours, then jumps to
 the label of its label (pointer jumping), which shortens long chains quickly. Rounds repeat until
-no label changes; the plan lineage is cut each round by checkpointing to the shared checkpoint
-folder, so a lost executor recomputes one round, not the whole history.
+no label changes; each round's labels are written to the shared folder and read again, so a lost
+executor recomputes one round, not the whole history.
 
 Scale notes: label propagation joins edges with labels on the vertex, an equi-join whose hot
 vertices (hubs) AQE's skew-join handling splits; the per-vertex minimum aggregates partially
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.session import shared_root
+from lodestar.session import shared_root, stored
 
 
 #: Rounds of passing on influence between two checkpoints.
@@ -40,10 +40,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
     ``vertices`` holds ``id_col``; ``edges`` holds (src, dst). Vertices without edges are their own
     component. Raises ``NoConvergence`` after ``max_rounds`` rounds.
     """
-    shared_root(vertices.sparkSession)
-    adj = undirected_edges(edges).checkpoint()
+    adj = stored(undirected_edges(edges), "edges")
     ids = vertices.select(F.col(id_col).alias("v")).union(adj.select(F.col("a").alias("v"))).distinct()
-    labels = ids.select("v", F.col("v").alias("label")).checkpoint()
+    labels = stored(ids.select("v", F.col("v").alias("label")), "labels")
     for _ in range(max_rounds):
         offers = adj.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
         stepped = (labels.join(offers.withColumnRenamed("a", "v"), "v", "left")
@@ -51,7 +50,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
         parent = stepped.select(F.col("v").alias("label"), F.col("label").alias("grand"))
         jumped = (stepped.join(parent, "label", "left")
                   .select("v", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        new = jumped.checkpoint()
+        new = stored(jumped, "labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).count()
         labels = new
         if changed == 0:
