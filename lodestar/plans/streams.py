@@ -17,36 +17,31 @@ from lodestar.operators import words as wordops
 from lodestar.plans.messaging import parse_logs
 from lodestar.session import use_utc, work_dir
 from lodestar.sources import snapshots
-from lodestar.sources.messages import stream_table, topic_records
+from lodestar.sources.messages import read_messages, stream_table, topic_records
 from lodestar.sources.paged import append_by_position, read_pages
 from lodestar.sources.tables import read_table
 from lodestar.streaming import changes, fanout, windows
 from lodestar.streaming import word_counts as wc
+from lodestar.streaming.offsets import LEDGER, read_batches, run_along_offsets
 
 
-def _lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     use_utc(spark)
-    return stream_table(spark, tables_dir, "messages").where(F.col("topic") == "lines")
-
-
-def _batch_word_count_run(spark: SparkSession, tables_dir: str) -> str:
-    root = work_dir(spark, "batch-word-count")
-    wc.run_batch_word_count(_lines_stream(spark, tables_dir), f"{root}/counts", f"{root}/ledger", f"{root}/checkpoint")
-    return root
+    return read_messages(spark, tables_dir).where(F.col("topic") == topic)
 
 
 def kafka_batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch word counts of text records, each record counted in exactly one batch."""
-    root = _batch_word_count_run(spark, tables_dir)
-    schema = "word string, num bigint, batch_id bigint"
-    return spark.read.schema(schema).parquet(f"{root}/counts").select("batch_id", "word", "num")
+    root = work_dir(spark, "batch-word-count")
+    wc.run_batch_word_count(_topic(spark, tables_dir, "lines"), root)
+    return read_batches(spark, f"{root}/counts", "word string, num bigint, batch_id bigint").select("batch_id", "word", "num")
 
 
 def offset_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset range each micro-batch consumed from each topic partition (until is exclusive)."""
-    root = _batch_word_count_run(spark, tables_dir)
-    schema = "topic string, kafka_partition int, from_offset bigint, until_offset bigint, batch_id bigint"
-    return spark.read.schema(schema).parquet(f"{root}/ledger").select(
+    root = work_dir(spark, "batch-word-count")
+    wc.run_batch_word_count(_topic(spark, tables_dir, "lines"), root)
+    return read_batches(spark, f"{root}/ledger", LEDGER).select(
         "batch_id", "topic", "kafka_partition", "from_offset", "until_offset")
 
 
@@ -54,7 +49,7 @@ def blacklist_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-stream counts of words not blacklisted, and the total of removed occurrences."""
     root = work_dir(spark, "blacklist-word-count")
     blacklist = read_table(spark, tables_dir, "word_rules").where(F.col("rule") == "blacklist")
-    wc.run_blacklist_word_count(_lines_stream(spark, tables_dir), blacklist, f"{root}/out", f"{root}/checkpoint")
+    wc.run_blacklist_word_count(_topic(spark, tables_dir, "lines"), blacklist, root)
     return wc.blacklist_totals(spark, f"{root}/out")
 
 
@@ -73,14 +68,15 @@ def sliding_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_lines_to_table(spark: SparkSession, tables_dir: str, console_rows: int = 20) -> DataFrame:
     """Parse log records into (word, event_time), append each batch to the log table and print it
     to the console, computing each batch once."""
-    use_utc(spark)
     root = work_dir(spark, "log-lines")
-    logs = wc.new_records(stream_table(spark, tables_dir, "messages").where(F.col("topic") == "logs"))
-    parsed = parse_logs(logs).select("kafka_partition", "msg_offset", "word", "event_time")
-    fanout.run_fan_out(parsed, [fanout.to_table(f"{root}/table"), fanout.to_console(console_rows)],
-                       f"{root}/checkpoint")
+    feed = fanout.fan_out([fanout.to_table(f"{root}/table"), fanout.to_console(console_rows)])
+
+    def each(records: DataFrame, batch_id: int) -> None:
+        feed(parse_logs(records).select("kafka_partition", "msg_offset", "word", "event_time"), batch_id)
+
+    run_along_offsets(_topic(spark, tables_dir, "logs"), each, root)
     schema = "kafka_partition int, msg_offset bigint, word string, event_time timestamp, batch_id bigint"
-    return spark.read.schema(schema).parquet(f"{root}/table").drop("batch_id")
+    return read_batches(spark, f"{root}/table", schema).drop("batch_id")
 
 
 def change_capture_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +84,7 @@ def change_capture_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "change-capture")
     stream = stream_table(spark, tables_dir, "row_changes")
     changes.run_change_capture(stream, f"{root}/members", ["id"], "seq", f"{root}/checkpoint")
-    return changes.current_table(spark, f"{root}/members").select("id", "name", "age", "seq", "changed_at")
+    return changes.current_table(spark, f"{root}/members", stream.schema).select("id", "name", "age", "seq", "changed_at")
 
 
 def snapshot_word_count(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-05 00:00:00",

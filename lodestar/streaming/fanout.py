@@ -22,14 +22,18 @@ def to_console(rows: int = 20) -> Callable[[DataFrame, int], None]:
     return show
 
 
-def run_fan_out(stream: DataFrame, sinks: list[Callable[[DataFrame, int], None]], checkpoint: str,
-                trigger: dict | None = None, timeout_s: float | None = None):
-    """Compute each batch once (persisted), hand it to every sink, then release it."""
+def fan_out(sinks: list[Callable[[DataFrame, int], None]]) -> Callable[[DataFrame, int], None]:
+    """An output that computes each batch once (persisted), hands it to every sink, then releases it."""
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         for sink in sinks:
             sink(batch, batch_id)
         batch.unpersist()
+    return each
+
 
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+def run_fan_out(stream: DataFrame, sinks: list[Callable[[DataFrame, int], None]], checkpoint: str,
+                trigger: dict | None = None, timeout_s: float | None = None):
+    """Feed a stream to several sinks."""
+    writer = stream.writeStream.foreachBatch(fan_out(sinks)).option("checkpointLocation", checkpoint)
     return run_to_end(with_trigger(writer, trigger).start(), timeout_s)

@@ -3,88 +3,51 @@ running total of removed occurrences."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lodestar.functions import text
-from lodestar.sources.messages import RECORD_KEY
-from lodestar.streaming.runner import run_to_end, with_trigger, write_batch
-
-
-def new_records(stream: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once across the whole stream (keyed de-duplication state)."""
-    return stream.dropDuplicates(RECORD_KEY)
+from lodestar.streaming.offsets import read_batches, run_along_offsets
+from lodestar.streaming.runner import write_batch
 
 
 def words_of(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("value").isNotNull()).select(F.explode(text.space_tokens(F.col("value"))).alias("word"))
 
 
-def offset_ranges(batch: DataFrame) -> DataFrame:
-    """(topic, kafka_partition, from_offset, until_offset) consumed by one batch; until is exclusive."""
-    return batch.groupBy("topic", "kafka_partition").agg(
-        F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset"))
-
-
-def starting_offsets(ledger: DataFrame) -> str:
-    """Message-bus ``startingOffsets`` JSON that resumes after everything in the ledger.
-
-    The result holds one number per topic partition, so collecting it is bounded by the number of
-    partitions, not by the data.
-    """
-    ends = ledger.groupBy("topic", "kafka_partition").agg(F.max("until_offset").alias("u")).collect()
-    out: dict[str, dict[str, int]] = {}
-    for r in ends:
-        out.setdefault(r.topic, {})[str(r.kafka_partition)] = int(r.u)
-    return json.dumps(out)
-
-
-def run_batch_word_count(stream: DataFrame, counts_dir: str, ledger_dir: str, checkpoint: str,
-                         trigger: dict | None = None, timeout_s: float | None = None):
-    """Count words within each micro-batch and record the offsets each batch consumed.
+def run_batch_word_count(messages: DataFrame, root: str, **bounds: int) -> None:
+    """Count words within each batch of records, to ``root/counts/batch_id=N``; consumed ranges go to ``root/ledger``.
 
-    Per batch: counts go to ``counts_dir/batch_id=N`` and consumed ranges to
-    ``ledger_dir/batch_id=N``, written after the counts. The checkpoint makes a restarted query
-    resume after the last committed batch; a batch re-run after a failure overwrites its output.
+    ``bounds`` are those of ``run_along_offsets``, which also says how a later run carries on.
     """
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(words_of(batch).groupBy("word").agg(F.count(F.lit(1)).alias("num")), counts_dir, batch_id)
-        write_batch(offset_ranges(batch), ledger_dir, batch_id)
-        batch.unpersist()
+    def each(records: DataFrame, batch_id: int) -> None:
+        write_batch(words_of(records).groupBy("word").agg(F.count(F.lit(1)).alias("num")), f"{root}/counts", batch_id)
 
-    writer = new_records(stream).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return run_to_end(with_trigger(writer, trigger).start(), timeout_s)
+    run_along_offsets(messages, each, root, **bounds)
 
 
-def run_blacklist_word_count(stream: DataFrame, blacklist: DataFrame, out_dir: str, checkpoint: str,
-                             trigger: dict | None = None, timeout_s: float | None = None):
-    """Per batch: counts of words not on the blacklist, and the total occurrences removed.
+def run_blacklist_word_count(messages: DataFrame, blacklist: DataFrame, root: str, **bounds: int) -> None:
+    """Per batch, to ``root/out/batch_id=N``: counts of words not on the blacklist, and the total occurrences removed.
 
-    Spark broadcasts the blacklist to every task as long as its bytes allow.
+    Spark broadcasts the blacklist to every task as long as its bytes allow. ``bounds`` are those of
+    ``run_along_offsets``, which also says how a later run carries on.
     """
     bl = blacklist.select("word").where(F.col("word").isNotNull()).distinct()
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        counts = words_of(batch).groupBy("word").agg(F.count(F.lit(1)).alias("num")).persist()
+    def each(records: DataFrame, batch_id: int) -> None:
+        counts = words_of(records).groupBy("word").agg(F.count(F.lit(1)).alias("num")).persist()
         kept = counts.join(bl, "word", "left_anti").select(F.lit("kept").alias("kind"), "word", "num")
         dropped = counts.join(bl, "word", "left_semi").agg(F.coalesce(F.sum("num"), F.lit(0)).alias("num")).select(
             F.lit("dropped_total").alias("kind"), F.lit(None).cast("string").alias("word"), "num")
-        write_batch(kept.unionByName(dropped), out_dir, batch_id)
+        write_batch(kept.unionByName(dropped), f"{root}/out", batch_id)
         counts.unpersist()
 
-    writer = new_records(stream).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return run_to_end(with_trigger(writer, trigger).start(), timeout_s)
+    run_along_offsets(messages, each, root, **bounds)
 
 
 def blacklist_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Whole-stream result from the per-batch outputs: kept counts per word and one dropped total."""
-    schema = T.StructType([T.StructField("kind", T.StringType()), T.StructField("word", T.StringType()),
-                           T.StructField("num", T.LongType()), T.StructField("batch_id", T.LongType())])
-    per_batch = spark.read.schema(schema).parquet(out_dir)
+    per_batch = read_batches(spark, out_dir, "kind string, word string, num bigint, batch_id bigint")
     kept = per_batch.where(F.col("kind") == "kept").groupBy("kind", "word").agg(F.sum("num").alias("num"))
     # A global aggregate yields exactly one row, also when nothing was dropped.
     dropped = per_batch.agg(F.coalesce(F.sum(F.when(F.col("kind") == "dropped_total", F.col("num"))), F.lit(0))

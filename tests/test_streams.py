@@ -10,6 +10,8 @@ from lodestar.plans import graphs, streams
 from lodestar.sources.messages import distinct_records
 from lodestar.sources.tables import SCHEMAS, read_table
 from lodestar.streaming import changes, word_counts as wc
+from lodestar.streaming.offsets import run_along_offsets, starting_offsets
+from lodestar.streaming.runner import write_batch
 from tests.oracle import assert_same, duck
 
 NAMES = ["blacklist_word_count", "log_lines_to_table", "change_capture_apply", "snapshot_word_count",
@@ -26,53 +28,49 @@ def test_components_against_sql(spark, sf001, name):
     assert_same(getattr(graphs, name)(spark, sf001), sf001, getattr(graphs, name.upper() + "_SQL"))
 
 
-def _land(spark, df, folder, parts):
-    """Land rows as several files (with redeliveries spread across files) for a file stream."""
-    df.repartition(parts).write.mode("overwrite").parquet(folder)
-    return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
-
-
-def test_batch_word_count_law_and_restart(spark, sf001, scratch):
+def test_batches_along_offsets_and_a_later_run(spark, sf001, scratch):
     msgs = read_table(spark, sf001, "messages").where(F.col("topic") == "lines")
-    landing = scratch + "/land"
-    _land(spark, msgs, scratch + "/all", 6)
-    all_files = sorted(os.listdir(scratch + "/all"))
-    os.makedirs(landing)
-    files = [f for f in all_files if f.endswith(".parquet")]
-    schema = msgs.schema
-    for f in files[:3]:
-        os.link(os.path.join(scratch, "all", f), os.path.join(landing, f))
-
-    def run():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        wc.run_batch_word_count(stream, scratch + "/counts", scratch + "/ledger", scratch + "/ckpt")
-
-    run()
-    for f in files[3:]:
-        os.link(os.path.join(scratch, "all", f), os.path.join(landing, f))
-    run()  # restarted on the same checkpoint: resumes with the new files only
+    middle = msgs.agg(F.max("msg_offset")).first()[0] // 2
+    runs = [msgs.where(F.col("msg_offset") < middle), msgs, msgs]  # the bus grows, then stays as it is
+    for seen in runs:
+        wc.run_batch_word_count(seen, scratch, limit=middle // 2 + 1)
     counts = spark.read.parquet(scratch + "/counts")
-    assert sorted(r[0] for r in counts.select("batch_id").distinct().collect()) == list(range(6))
-    total = counts.groupBy("word").agg(F.sum("num").alias("num"))
+    assert sorted(r[0] for r in counts.select("batch_id").distinct().collect()) == list(range(4))
     words = distinct_records(msgs).where(F.col("value").isNotNull()).select(
         F.explode(F.split(F.rtrim("value"), " ", -1)).alias("word")).groupBy("word").count()
-    assert total.exceptAll(words.withColumnRenamed("count", "num")).count() == 0
-    assert words.count() == total.count()
-    ledger = spark.read.parquet(scratch + "/ledger").collect()
+    total = counts.groupBy("word").agg(F.sum("num").alias("count"))
+    assert total.exceptAll(words).isEmpty() and words.exceptAll(total).isEmpty()
     by_part = {}
-    for r in ledger:
-        by_part.setdefault((r.topic, r.kafka_partition), []).append((r.from_offset, r.until_offset, r.batch_id))
-    # Every distinct record's offset lies in exactly one range of its partition.
-    recs = distinct_records(msgs).select("topic", "kafka_partition", "msg_offset").collect()
-    for r in recs:
-        hits = [b for lo, hi, b in by_part[(r.topic, r.kafka_partition)] if lo <= r.msg_offset < hi]
-        assert len(hits) >= 1
+    for r in spark.read.parquet(scratch + "/ledger").collect():
+        by_part.setdefault(r.kafka_partition, []).append((r.from_offset, r.until_offset))
+    for r in distinct_records(msgs).select("kafka_partition", "msg_offset").collect():
+        assert sum(lo <= r.msg_offset < hi for lo, hi in by_part[r.kafka_partition]) == 1
+
+
+def test_a_broken_batch_is_replaced(spark, scratch):
+    """Made-up records with gaps and redeliveries; the second batch fails after it has written."""
+    rows = [("lines", p, o, None, f"w{o}", None) for p in (0, 3) for o in (5, 6, 7, 7, 20, 21, 30) if p or o < 20]
+    msgs = spark.createDataFrame(rows, SCHEMAS["messages"])
+    fail = [1]
+
+    def each(records, batch_id):
+        write_batch(records.select("kafka_partition", "msg_offset"), scratch + "/out", batch_id)
+        if batch_id in fail:
+            fail.clear()
+            raise RuntimeError("lost")
+
+    with pytest.raises(Exception, match="lost"):
+        run_along_offsets(msgs, each, scratch, limit=10)
+    assert spark.read.parquet(scratch + "/ledger").select("batch_id").distinct().count() == 1
+    run_along_offsets(msgs, each, scratch, limit=10)
+    got = sorted((r.kafka_partition, r.msg_offset) for r in spark.read.parquet(scratch + "/out").collect())
+    assert got == sorted({(p, o) for _, p, o, *_ in rows})
 
 
 def test_ledger_feeds_starting_offsets(spark):
     ledger = spark.createDataFrame([("lines", 0, 0, 10, 0), ("lines", 0, 10, 25, 1), ("lines", 3, 0, 4, 1)],
                                    "topic string, kafka_partition int, from_offset long, until_offset long, batch_id long")
-    assert wc.starting_offsets(ledger) in ('{"lines": {"0": 25, "3": 4}}', '{"lines": {"3": 4, "0": 25}}')
+    assert starting_offsets(ledger) in ('{"lines": {"0": 25, "3": 4}}', '{"lines": {"3": 4, "0": 25}}')
 
 
 def test_change_capture_is_order_independent(spark, sf001, scratch):
@@ -81,13 +79,26 @@ def test_change_capture_is_order_independent(spark, sf001, scratch):
     changes_df.orderBy(F.rand(3)).repartition(5).write.parquet(landing)
     stream = spark.readStream.schema(changes_df.schema).option("maxFilesPerTrigger", 2).parquet(landing)
     changes.run_change_capture(stream, scratch + "/members", ["id"], "seq", scratch + "/ckpt")
-    got = changes.current_table(spark, scratch + "/members")
+    got = changes.current_table(spark, scratch + "/members", changes_df.schema)
     want = current_rows(latest_changes(changes_df.dropDuplicates(["seq"]), ["id"], "seq"))
     cols = ["id", "name", "age", "seq", "changed_at"]
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
     assert want.select(cols).exceptAll(got.select(cols)).count() == 0
 
 
+def test_change_capture_rewrites_only_touched_parts(spark, scratch):
+    schema = "id long, name string, op string, seq long"
+    batches = [[(i, "first", "insert", i) for i in range(200)], [(7, "second", "update", 300)], [(7, "late", "update", 55), (8, None, "delete", 301)]]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(scratch + "/log")
+        stream = spark.readStream.schema(schema).parquet(scratch + "/log")
+        changes.run_change_capture(stream, scratch + "/members", ["id"], "seq", scratch + "/ckpt")
+        written = [f for f in os.listdir(f"{scratch}/members/version={n + 1}") if f.startswith("part=")]
+        assert len(written) == 16 if n == 0 else 0 < len(written) <= len(rows)
+    got = {r.id: r.name for r in changes.current_table(spark, scratch + "/members", schema).collect()}
+    assert got == {i: "second" if i == 7 else "first" for i in range(200) if i != 8}
+
+
 def test_sliding_message_counts_within_allowed_error(spark, sf001):
     emitted = streams.sliding_message_counts(spark, sf001).collect()
     got = {(r.window_start, r.msg_key): r.num for r in emitted}
