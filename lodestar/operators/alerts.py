@@ -7,10 +7,10 @@ threshold; above-threshold alerts pass straight on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.sequences import next_flagged_time
+from lodestar.operators.sequences import next_flagged, running_count
 
 
 def setting_ranges(settings: DataFrame, key: str, since: str, value: str) -> DataFrame:
@@ -32,12 +32,18 @@ def attach_as_of(events: DataFrame, ranges: DataFrame, key: str, ts: str, value:
     return events.join(r, cond, "left").drop("__k", "valid_from", "valid_to")
 
 
+def _slice(ts: str) -> Column:
+    """Windows are counted and searched in slices of ten seconds, so no task sorts the whole window of a busy word."""
+    return F.floor(F.unix_seconds(ts) / 10)
+
+
 def flag_by_threshold(alerts: DataFrame, key: str, ts: str, order: list[str], size: str = "5 minutes") -> DataFrame:
-    """Position n within (key, tumbling window) and flag 0/1/2 against the row's own threshold."""
-    with_win = alerts.withColumn("window_start", F.window(ts, size).start)
-    w = Window.partitionBy(key, "window_start").orderBy(*order)
-    n = F.row_number().over(w).cast("bigint")
-    flagged = with_win.withColumn("n", n)
+    """Position n within (key, tumbling window) and flag 0/1/2 against the row's own threshold.
+
+    ``order`` starts with ``ts``.
+    """
+    windows = alerts.withColumn("window_start", F.window(ts, size).start)
+    flagged = running_count(windows, [key, "window_start"], order, _slice(ts))
     t = F.col("threshold")
     return flagged.withColumn(
         "flag", F.when(t.isNull(), F.lit(None)).when(F.col("n") < t, 0).when(F.col("n") == t, 1).otherwise(2)
@@ -45,8 +51,8 @@ def flag_by_threshold(alerts: DataFrame, key: str, ts: str, order: list[str], si
 
 
 def released_at(flagged: DataFrame, key: str, ts: str, order: list[str]) -> DataFrame:
-    """Flags 1 and 2 are released at once; flag 0 at the window's next flag-1 row, if any."""
-    nxt = next_flagged_time(flagged, [key, "window_start"], order, F.col("flag") == 1, ts, "__next")
+    """Flags 1 and 2 are released at once; flag 0 at the window's next flag-1 row, if any. ``order`` starts with ``ts``."""
+    nxt = next_flagged(flagged, [key, "window_start"], order, _slice(ts), F.col("flag") == 1, ts, "__next")
     rel = (F.when(F.col("flag").isin(1, 2), F.col(ts)).when(F.col("flag") == 0, F.col("__next")))
     return nxt.withColumn("released_at", rel).drop("__next")
 

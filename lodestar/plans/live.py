@@ -22,7 +22,7 @@ from lodestar.sources.tables import read_table
 from lodestar.streaming.keywords import run_keyword_hits
 from lodestar.streaming.runner import run_to_end
 from lodestar.streaming.slices import last_results, run_by_slice
-from lodestar.streaming.stateful import release_alerts
+from lodestar.streaming.stateful import early_totals, release_alerts
 
 LOGIN_RULES = os.path.join(os.path.dirname(__file__), "rules", "live_logins.json")
 HOUR = 3600
@@ -169,6 +169,27 @@ def streaming_threshold_alerts(spark: SparkSession, tables_dir: str, max_files:
     return spark.read.schema(released.schema).parquet(f"{root}/topic")
 
 
+def live_early_totals(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """Alerts of the live feed per word and five minutes: a total at every tenth alert and one when the window closes.
+
+    Heartbeats are a second input that tells time while no alert arrives. The last one comes after the end of the
+    table, when the stream is started again from its checkpoint, and closes the windows that are still open.
+    """
+    use_utc(spark)
+    root = work_dir(spark, "early-totals")
+    feed = read_table(spark, tables_dir, "alert_feed")
+    last = feed.agg(F.coalesce(F.max("arrived_at"), F.timestamp_seconds(F.lit(0))).alias("at"))
+    schema = "feed_offset bigint, arrived_at timestamp, word string, event_time timestamp"
+    for at in (F.timestamp_seconds(F.lit(0)), F.col("at") + F.expr("INTERVAL 1 DAY")):
+        beat = last.select(F.lit(None).cast("bigint").alias("feed_offset"), at.alias("arrived_at"), F.lit("").alias("word"), at.alias("event_time"))
+        beat.write.mode("append").parquet(f"{root}/heartbeats")
+        parsed = parse_alerts(stream_table(spark, tables_dir, "alert_feed", max_files), ["feed_offset", "arrived_at"])
+        alive = parsed.unionByName(spark.readStream.schema(schema).parquet(f"{root}/heartbeats"))
+        run_to_end(early_totals(alive).writeStream.format("parquet").option("path", f"{root}/totals")
+                   .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    return spark.read.schema("word string, window_start timestamp, final boolean, total bigint").parquet(f"{root}/totals")
+
+
 # Reference SQL (DuckDB) over views named like the tables.
 _LINES_SQL = """lines AS (SELECT DISTINCT ON (kafka_partition, msg_offset) * FROM messages
   WHERE topic = 'lines' AND value IS NOT NULL)"""
@@ -194,3 +215,10 @@ m AS (SELECT c.login_id AS match_id, 'double' AS rule, c.user_id, c.r, 2 AS n FR
   WHERE c.bad AND b.bad AND a.bad AND c.login_at - a.login_at < INTERVAL 5 SECOND AND c.login_at >= TIMESTAMPTZ '2026-03-05 00:00:00+00')
 SELECT match_id, rule, ['begin', 'next', 'last'][o.r - m.r + m.n] AS step, o.login_id, o.user_id, o.login_at
 FROM m JOIN o ON o.user_id = m.user_id AND o.r BETWEEN m.r - m.n + 1 AND m.r"""
+
+LIVE_EARLY_TOTALS_SQL = """WITH a AS (SELECT DISTINCT ON (feed_offset) * FROM alert_feed WHERE strpos(value, '#&#') > 1),
+p AS (SELECT substr(value, 1, strpos(value, '#&#') - 1) AS word, substr(value, strpos(value, '#&#') + 3) AS t FROM a),
+c AS (SELECT word, time_bucket(INTERVAL 5 MINUTE, make_timestamp(CAST(t AS BIGINT) * 1000)::TIMESTAMPTZ) AS window_start,
+  count(*) AS n FROM p WHERE regexp_full_match(t, '[0-9]+') GROUP BY 1, 2)
+SELECT word, window_start, true AS final, n AS total FROM c UNION ALL
+SELECT word, window_start, false, unnest(range(10, n + 1, 10)) FROM c"""

@@ -151,6 +151,42 @@ def release_alerts(alerts: DataFrame, size: str = "5 minutes", delay: str = "70
                            F.timestamp_micros("window_us").alias("window_start"), "flag")
 
 
+def _early_totals(every: int):
+    def count(key, batches, state):
+        """Add a word's new alerts to its window's total; report each multiple of ``every``, and the total at the end."""
+        word, window_us, end_ms = key
+        seen = state.get[0] if state.exists else 0
+        if state.hasTimedOut:
+            state.remove()
+            yield pd.DataFrame({"word": [word], "window_us": [window_us], "final": [True], "total": [seen]})
+            return
+        watermark = state.getCurrentWatermarkMs()
+        total = seen + sum(len(batch) for batch in batches)
+        if not word or (end_ms <= watermark and not state.exists):
+            return  # a heartbeat, or a window that has been reported and forgotten
+        state.update((total,))
+        state.setTimeoutTimestamp(int(max(end_ms, watermark + 1)))
+        reached = list(range(seen - seen % every + every, total + 1, every))
+        yield pd.DataFrame({"word": word, "window_us": window_us, "final": False, "total": reached})
+    return count
+
+
+def early_totals(alerts: DataFrame, every: int = 10, size: str = "5 minutes", delay: str = "70 minutes") -> DataFrame:
+    """(word, window_start, final, total) of a live feed's alerts, reported while their window is still open.
+
+    ``alerts`` has feed_offset, arrived_at, word and event_time. Every ``every``-th alert of a word in a window reports the
+    total so far. The final total follows when arrivals are ``delay`` past the window's end; alerts without a word
+    only tell that time has passed. State is one number for each word and open window.
+    """
+    window = F.window("event_time", size)
+    once = alerts.withWatermark("arrived_at", delay).dropDuplicates(["feed_offset", "arrived_at"])
+    rows = once.select("arrived_at", "word", F.unix_micros(window.start).alias("window_us"), F.unix_millis(window.end).alias("end_ms"))
+    totals = rows.groupBy("word", "window_us", "end_ms").applyInPandasWithState(
+        _early_totals(every), "word string, window_us bigint, final boolean, total bigint", "seen bigint", "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return totals.select("word", F.timestamp_micros("window_us").alias("window_start"), "final", "total")
+
+
 def _running_fn(order: list[str], key_col: str, out: str):
     def fn(key, batches, state):
         seen = state.get[0] if state.exists else 0

@@ -38,3 +38,11 @@ def test_all_fifteen_held_rows_are_released(spark, scratch):
     out = jobs.threshold_alerts(spark, scratch)
     assert out.count() == 15
     assert out.select("emitted_at").distinct().count() == 1
+
+
+def test_a_busy_window_is_counted_across_its_slices(spark, scratch):
+    """A word's window of 290 seconds is numbered and searched in slices, with the threshold reached in a later one."""
+    _write_case(spark, scratch, 290, 137)
+    rows = jobs.hold_and_release(spark, scratch).orderBy("msg_offset").collect()
+    assert [r.flag for r in rows] == [0] * 136 + [1] + [2] * 153
+    assert {r.released_at for r in rows[:137]} == {rows[136].event_time}

@@ -103,3 +103,13 @@ def test_influence_solves_its_equations(spark, sf0001):
 
 def test_influence_without_links(spark):
     assert influence(spark.createDataFrame([(1, 1)], "src long, dst long")).count() == 0
+
+
+def test_early_totals_match_whole_windows(spark, sf0001, scratch):
+    """In one batch, and as files in order of arrival, each a micro-batch of its own."""
+    assert_same(live.live_early_totals(spark, sf0001), sf0001, live.LIVE_EARLY_TOTALS_SQL)
+    feed = read_table(spark, sf0001, "alert_feed")
+    hours = F.floor(F.unix_seconds("arrived_at") / (42 * 3600))
+    for part in sorted(r[0] for r in feed.select(hours).distinct().collect()):
+        feed.where(hours == part).coalesce(1).write.mode("append").parquet(f"{scratch}/alert_feed.parquet")
+    assert_same(live.live_early_totals(spark, scratch, max_files=1), sf0001, live.LIVE_EARLY_TOTALS_SQL)
