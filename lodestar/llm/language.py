@@ -16,13 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.samples import fold
+from lodestar.llm.samples import fold, sampled
 from lodestar.llm.text import LOWER, add_columns, text_bytes
 
 UNKNOWN = "und"
 N = 4
 SLOT_BITS = 21
-MAX_LANGUAGES = 64
+#: Languages whose bits share one table.
+MASK = 64
+#: Documents of each language that the sample holds at least, if there are so many.
+LEAST_ROWS = 60
 #: An n-gram belongs to a language if it makes up at least this share of the language's n-grams ...
 LEAST_SHARE = 1e-5
 #: ... and at least this part of its share in the language where it is most frequent.
@@ -51,8 +54,6 @@ class LanguageFilters:
     def fit(cls, texts: pa.Array, langs: list[str]) -> LanguageFilters:
         """File the n-grams of labelled texts; a language's n-grams must be usual for it."""
         names = sorted(set(langs), key=lambda x: (-langs.count(x), x))
-        if len(names) > MAX_LANGUAGES:
-            raise ValueError(f"{len(names)} languages; one table holds {MAX_LANGUAGES}")
         of = np.array(langs, dtype=object)
         found = []
         for name in names:
@@ -64,12 +65,12 @@ class LanguageFilters:
         for grams, share in found:
             at = np.searchsorted(every, grams)
             most[at] = np.maximum(most[at], share)
-        table = np.zeros(1 << SLOT_BITS, np.uint64)
+        table = np.zeros((-(-len(names) // MASK), 1 << SLOT_BITS), np.uint64)
         for i, (grams, share) in enumerate(found):
             usual = grams[(share >= LEAST_SHARE) & (share >= LEAST_OF_MOST * most[np.searchsorted(every, grams)])]
             for at in slots(usual):
-                table[at] |= np.uint64(1 << i)
-        filled = [float(((table >> np.uint64(i)) & np.uint64(1)).mean()) for i in range(len(names))]
+                table[i // MASK, at] |= np.uint64(1 << i % MASK)
+        filled = [float(((table[i // MASK] >> np.uint64(i % MASK)) & np.uint64(1)).mean()) for i in range(len(names))]
         return cls(names, table, np.array(filled) ** 2)
 
     def counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -78,22 +79,29 @@ class LanguageFilters:
             return np.zeros((len(offsets) - 1, len(self.languages)))
         a, b = slots(ngrams(data))
         masks = np.zeros(len(data), np.uint64)
-        masks[:len(a)] = self.table[a] & self.table[b]
         ends = np.maximum(offsets[1:] - (N - 1), offsets[:-1])  # an n-gram lies within one text
         total = np.zeros(len(data) + 1, np.int64)
         out = []
         for i, rate in enumerate(self.false_positives):
-            np.cumsum((masks >> np.uint64(i)) & np.uint64(1), out=total[1:])
+            if i % MASK == 0:
+                masks[:len(a)] = self.table[i // MASK, a] & self.table[i // MASK, b]
+            np.cumsum((masks >> np.uint64(i % MASK)) & np.uint64(1), out=total[1:])
             hits = total[ends] - total[offsets[:-1]]
             out.append(np.maximum(0, hits - rate * (ends - offsets[:-1])) / (1 - min(rate, 0.99)))
         return np.stack(out, axis=1)
 
 
 def fit(docs: DataFrame, folds: int = 4, held_out: int = 2, max_rows: int = 6000) -> LanguageFilters:
-    """Filters learned from up to about ``max_rows`` documents with a language, outside the held-out fold."""
+    """Filters learned from documents with a language, outside the held-out fold.
+
+    Up to about ``max_rows`` are drawn over all languages together, and up to about ``LEAST_ROWS`` of each language
+    that would have fewer.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold(folds) != held_out))
-    share = min(1.0, max_rows / max(1, known.select("doc_id").count()))
-    rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    share = min(1.0, max_rows / max(1, sum(r.n for r in sizes)))
+    least = docs.sparkSession.createDataFrame([(r.lang, max(share, min(1.0, LEAST_ROWS / r.n))) for r in sizes], "lang string, share double")
+    rows = known.select("doc_id", "text", "lang").join(F.broadcast(least), "lang").where(sampled(F.col("share")))
     sample = rows.select("text", "lang").toArrow()
     return LanguageFilters.fit(sample["text"].combine_chunks(), sample["lang"].to_pylist())
 

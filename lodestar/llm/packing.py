@@ -10,6 +10,7 @@ behind a class's last full sequence, at most j - 1, are few at any scale and are
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -39,13 +40,15 @@ class Encoder:
     def __init__(self, folder: str) -> None:
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as whole:
+            self.added = {t["content"]: t["id"] for t in json.load(whole)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
         self.opens = np.zeros(max(ranks.values()) + 1, bool)
         self.opens[[i for token, i in ranks.items() if token[:1] == b" "]] = True
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def learn(self, words: list[str]) -> None:
         """Encode words as they stand behind a space: in one text, cut again before each id that opens with one."""
@@ -56,8 +59,11 @@ class Encoder:
         self.known.update(zip(words, (raw[a:b] for a, b in zip(at, [*at[1:], len(raw)]))))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text. A space between two other characters always begins a new stretch."""
-        parts = [None if "  " in t or t[-1:] == " " else t.split(" ") for t in texts]
+        """The ids of each text. A space between two other characters always begins a new stretch.
+
+        Added tokens, which stand for themselves wherever they occur, are left to the whole text's encoding.
+        """
+        parts = [None if "  " in t or t[-1:] == " " or any(a in t for a in self.added) else t.split(" ") for t in texts]
         words = {w for p in parts if p for w in p[1:]}
         if new := [w for w in words if w not in self.known]:
             self.learn(new)

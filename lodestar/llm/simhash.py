@@ -47,15 +47,16 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fp): the fingerprint of each row's whole ``text`` as a signed 64-bit number."""
+    """(doc_id, text_hash, fp): the fingerprint of each row's whole ``text`` as a signed 64-bit number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in chunks(batches):
             text = LOWER[data].tobytes()
             fps = [fingerprint(text[a:b], shingle) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(fps, pa.int64())], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), pa.array(fps, pa.int64())],
+                                             ["doc_id", "text_hash", "fp"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fp bigint")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, f"doc_id {kind}, text_hash bigint, fp bigint")
 
 
 def near_fingerprints(fps: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -89,6 +90,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     fingerprint zero and are linked like any others. Repeated rows share a component; a null doc_id
     never names one, so it is null for a component of rows without ids. An empty table gives no rows.
     """
+    return _components(docs, shingle, max_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _components(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """(doc_id, text_hash, fp, component, component_id): ``component`` names each group, also one without ids."""
     shared_root(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
@@ -96,19 +103,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     joined = connected_components(links.select(F.col("src").alias("fp")), links, "fp")
     named = distinct.join(joined, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(smallest, "component").select("fp", "component_id")
-    return (marked.join(classes, "fp", "left")
-            .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
+    classes = named.join(smallest, "component").select("fp", "component", "component_id")
+    return marked.join(classes, "fp", "left").select("doc_id", "text_hash", "fp", "component", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one of the smallest doc_id.
 
-    Of repeated rows of one doc_id one stays. Rows without a doc_id can't be told apart and all stay.
+    Rows are told apart by id and text, so different texts that share an id, or have none, are groups of their own.
     """
-    first = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    row = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "text_hash")
+    first = _components(docs, shingle, max_bits).groupBy("component").agg(F.min(row).alias("row")).select(
+        F.col("row.doc_id").alias("__id"), F.col("row.text_hash").alias("__hash"))
+    marked = docs.withColumn("__text", F.xxhash64("text"))
+    kept = marked.join(first, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__hash")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "__text"]).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
