@@ -17,7 +17,7 @@ def global_position(df: DataFrame, order: str, out: str = "pos", buckets: int =
     count per range).
     """
     splits = sorted(set(df.approxQuantile(order, [i / buckets for i in range(1, buckets)], relative_error)))
-    edges = [float("-inf"), *splits, float("inf")]
+    edges = [float("-inf"), *(splits or [0.0]), float("inf")]
     ranged = Bucketizer(splits=edges, inputCol="__o", outputCol="__r").transform(
         df.withColumn("__o", F.col(order).cast("double")))
     counts = ranged.groupBy("__r").agg(F.count(F.lit(1)).alias("__n"))

@@ -40,9 +40,9 @@ def weighted_summary(df: DataFrame, col: str, weight: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, df: DataFrame, col: str, method: str = "pearson") -> DataFrame:
     """(i, j, corr) for every pair of dimensions; 1.0 on the diagonal, null where a dimension is
-    constant. Spearman ranks give tied values their average rank."""
+    constant. Spearman ranks give tied values their average rank. Without rows there are no pairs."""
     vec = df.select(array_to_vector(col).alias("v"))
-    matrix = Correlation.corr(vec, "v", method).first()[0].toArray()
+    matrix = [] if df.isEmpty() else Correlation.corr(vec, "v", method).first()[0].toArray()
     size = len(matrix)
     rows = []
     for i in range(size):
@@ -55,7 +55,9 @@ def correlation_matrix(spark: SparkSession, df: DataFrame, col: str, method: str
 
 
 def chi_square(df: DataFrame, col: str, label: str, dims: list[int]) -> DataFrame:
-    """Pearson chi-square independence test of each listed categorical dimension against the label."""
+    """Pearson chi-square independence test of each listed categorical dimension against the label; no results without rows."""
+    if df.isEmpty():
+        return df.sparkSession.createDataFrame([], "feature int, statistic double, dof int, p_value double")
     vec = df.select(array_to_vector(F.array(*[F.col(col)[d] for d in dims])).alias("v"), F.col(label).alias("y"))
     res = ChiSquareTest.test(vec, "v", "y", flatten=True)
     mapping = F.element_at(F.array(*[F.lit(d) for d in dims]), F.col("featureIndex") + 1)

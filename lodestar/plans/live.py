@@ -20,6 +20,7 @@ from lodestar.session import use_utc, work_dir
 from lodestar.sources.messages import stream_table
 from lodestar.sources.tables import read_table
 from lodestar.streaming.keywords import run_keyword_hits
+from lodestar.streaming.offsets import read_batches
 from lodestar.streaming.runner import run_to_end
 from lodestar.streaming.slices import last_results, run_by_slice
 from lodestar.streaming.stateful import early_totals, release_alerts
@@ -75,7 +76,7 @@ def live_word_ranking(spark: SparkSession, tables_dir: str, seconds: int = 5, ma
                             F.floor(F.unix_seconds("produced_at") / SLICE).alias("slice"))
 
     run_by_slice(lines, rows_of, rank_messages, root)
-    published = spark.read.schema("start bigint, value string, batch_id bigint").parquet(f"{root}/out")
+    published = read_batches(spark, f"{root}/out", "start bigint, value string, batch_id bigint")
     last = published.groupBy("start").agg(F.max_by("value", "batch_id").alias("value"))
     return last.select(F.timestamp_seconds("start").alias("window_start"),
                        F.timestamp_seconds(F.col("start") + seconds).alias("window_end"), "value")

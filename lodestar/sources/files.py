@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
@@ -29,14 +31,16 @@ def crawl_documents(spark: SparkSession, root: str, name_contains: str = "md") -
     """Walk a folder tree recursively into (key, file_name, document), one row per matching file.
 
     The key is the MD5 of the path relative to ``root``; the text is read whole and unchanged.
-    Spark's file reader skips names starting with '_' or '.', as the crawl rule does, and does
-    not list zero-length files, so empty files yield no document here.
+    Spark's file reader skips names starting with '_' or '.', as the crawl rule does. It reads no files of zero
+    length but lists them, so a listed file that gives no row is an empty document.
     """
     raw = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
            .option("pathGlobFilter", f"*{name_contains}*").load(root))
     base = root.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split(":", 1)[-1].lstrip("/")), "")
-    out = raw.select(rel.alias("path"), F.decode(F.col("content"), "UTF-8").alias("document"))
+    listed = spark.createDataFrame([(re.sub("^file:/+", "file:/", unquote(f)),) for f in raw.inputFiles()], "path string")
+    out = listed.join(raw.select("path", "content"), "path", "left").select(
+        rel.alias("path"), F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("document"))
     return out.where(crawl_rule(F.col("path"), name_contains)).select(
         F.md5("path").alias("key"), file_name(F.col("path")).alias("file_name"), "document")
 

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.streaming.offsets import read_batches
 from lodestar.streaming.runner import run_to_end, with_trigger, write_batch
 
 
@@ -42,7 +43,7 @@ def last_results(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
     Rows that a later batch no longer found are gone, even if it found none at all.
     """
-    stored = spark.read.schema("slice bigint, batch_id bigint").parquet(f"{root}/rows")
+    stored = read_batches(spark, f"{root}/rows", "slice bigint, batch_id bigint")
     last = stored.groupBy("slice").agg(F.max("batch_id").alias("batch_id"))
-    found = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/out")
+    found = read_batches(spark, f"{root}/out", f"{schema}, batch_id bigint")
     return found.join(last, ["slice", "batch_id"], "left_semi").drop("slice", "batch_id")

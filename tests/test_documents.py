@@ -32,11 +32,10 @@ def test_letter_terms(spark):
 
 def test_crawl_a_real_tree(spark, scratch):
     root = os.path.join(scratch, "share")
-    files = {"a/readme.md": "x\r\ny", "a/b/cmd_run.txt": "", "a/x.MD": "no", "_hidden.md": "no", "c/notes.txt": "no"}
+    files = {"a/readme.md": "x\r\ny", "a/b/cmd_run.txt": "", "b c/md notes é.txt": "z", "a/x.MD": "no", "_hidden.md": "no", "c/notes.txt": "no"}
     for rel, body in files.items():
         os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
         with open(os.path.join(root, rel), "w", encoding="utf-8", newline="") as fh:
             fh.write(body)
     got = {r.file_name: r.document for r in crawl_documents(spark, root).collect()}
-    # Spark's file sources do not list zero-length files, so the empty cmd_run.txt is not seen.
-    assert got == {"readme.md": "x\r\ny"}
+    assert got == {"readme.md": "x\r\ny", "cmd_run.txt": "", "md notes é.txt": "z"}

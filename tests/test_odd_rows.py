@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from lodestar.plans import alerting, cells, documents, graphs, logins, messaging, recommendation, streams
+from lodestar.plans import alerting, cells, documents, graphs, live, logins, messaging, recommendation, statistics, streams
+from lodestar.sources.tables import SCHEMAS
 from tests.oracle import assert_same
 
 CASES = [(recommendation, "item_pair_counts"), (recommendation, "association_rules"),
@@ -26,3 +27,21 @@ def odd(data_root):
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_odd_rows_against_sql(spark, odd, module, name):
     assert_same(getattr(module, name)(spark, odd), odd, getattr(module, name.upper() + "_SQL"))
+
+
+EMPTY = [live.live_word_ranking, live.live_daily_users, live.live_login_rules, live.live_early_totals, cells.versioned_cell_load,
+         statistics.pearson_correlation, statistics.spearman_correlation, statistics.chi_square_independence,
+         streams.kafka_batch_word_count, streams.offset_ledger, streams.log_lines_to_table, streams.change_capture_apply]
+
+
+@pytest.fixture(scope="module")
+def nothing(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
+
+
+@pytest.mark.parametrize("job", EMPTY, ids=[job.__name__ for job in EMPTY])
+def test_empty_tables_give_no_rows(spark, nothing, job):
+    assert job(spark, nothing).count() == 0
