@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodestar.operators import keyed
 from lodestar.operators.changes import current_rows, latest_changes, row_versions
 from lodestar.operators.positions import global_position
+from lodestar.session import stored
 from lodestar.sources.tables import read_table
 
 
@@ -47,11 +48,11 @@ def _member_key(id_col: str = "id"):
 
 
 def cell_store_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Insert and update changes put into the store as info:name and info:age cells."""
+    """Insert and update changes put into the store as info:name and info:age cells; the store is written anew in bulk."""
     changes = _changes(spark, tables_dir).where(F.col("op").isin("insert", "update"))
     new = keyed.fields_to_cells(changes, _member_key(), "info", {"name": F.col("name"), "age": F.col("age")},
                                 F.unix_millis("changed_at"), F.col("seq"))
-    return keyed.put_cells(_cells(spark, tables_dir), new)
+    return stored(keyed.put_cells(_cells(spark, tables_dir), new), "cell-store")
 
 
 def member_json_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from lodestar.functions import text, times
 from lodestar.operators import keyed, tfidf
-from lodestar.session import work_dir
+from lodestar.session import stored, work_dir
 from lodestar.sources.files import crawl_rule, file_name
 from lodestar.sources.messages import read_messages
 from lodestar.sources.tables import read_table
@@ -59,8 +59,9 @@ def _crawled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document per file whose name contains 'md' (not hidden or '_'-prefixed), keyed by the
-    MD5 of its path."""
-    return _crawled(spark, tables_dir)
+    MD5 of its path and stored in a new document index."""
+    docs = _crawled(spark, tables_dir)
+    return stored(keyed.upsert_documents(spark.createDataFrame([], docs.schema), docs, "key"), "document-index")
 
 
 def prepare_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from lodestar.functions import times
 from lodestar.operators import lookup, sequences, words
-from lodestar.session import use_utc
+from lodestar.session import stored, use_utc, work_dir
 from lodestar.sources.messages import read_messages, topic_records
 from lodestar.sources.tables import read_table
+from lodestar.streaming.topics import publish
 
 _RECORD = ["kafka_partition", "msg_offset"]
 
@@ -90,13 +91,18 @@ def sql_tumbling_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_word_count_republish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each word occurrence with the word's running count so far, formatted as 'word --> n'."""
+    """Each word occurrence with the word's running count so far, formatted as 'word --> n' and published to a topic.
+
+    The topic is a table in a new work folder; the counts that it was published from are returned.
+    """
     toks = words.explode_words(_lines(spark, tables_dir), "value", "space", [*_RECORD, "produced_at"])
+    order = ["produced_at", "kafka_partition", "msg_offset", "pos"]
     counted = sequences.running_count(
-        toks, ["word"], ["produced_at", "kafka_partition", "msg_offset", "pos"],
-        F.date_trunc("hour", "produced_at"), out="n")
-    return counted.select(*_RECORD, "pos", "word", "n",
-                          F.concat(F.col("word"), F.lit(" --> "), F.col("n").cast("string")).alias("value"))
+        toks, ["word"], order, F.date_trunc("hour", "produced_at"), out="n")
+    text_of = F.concat(F.col("word"), F.lit(" --> "), F.col("n").cast("string"))
+    counts = stored(counted.select(*_RECORD, "produced_at", "pos", "word", "n", text_of.alias("value")), "running-counts")
+    publish(counts, work_dir(spark, "running-counts-topic"), 0, "word", "value", order, F.date_trunc("minute", "produced_at"))
+    return counts.drop("produced_at")
 
 
 def running_range_total(spark: SparkSession, tables_dir: str) -> DataFrame:

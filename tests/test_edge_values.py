@@ -6,7 +6,7 @@ from lodestar.functions.text import letter_terms
 from lodestar.functions.times import digits_to_millis, parse_compact_time
 from lodestar.operators import ml
 from lodestar.operators.keyed import unpack_json
-from lodestar.operators.sequences import next_flagged_time, running_count
+from lodestar.operators.sequences import next_flagged, running_count
 from lodestar.sources.tables import read_delimited, write_delimited
 
 
@@ -40,7 +40,7 @@ def test_running_count_keeps_rows_without_a_key(spark):
 
 def test_next_flagged_time(spark):
     df = spark.createDataFrame([("a", i, i in (2, 4)) for i in range(6)], "k string, t int, f boolean")
-    got = next_flagged_time(df, ["k"], ["t"], F.col("f"), "t", "next").orderBy("t").collect()
+    got = next_flagged(df, ["k"], ["t"], F.floor(F.col("t") / 3), F.col("f"), "t", "next").orderBy("t").collect()
     assert [r.next for r in got] == [2, 2, 4, 4, None, None]
 
 

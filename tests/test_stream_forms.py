@@ -7,6 +7,7 @@ from lodestar.plans import messaging
 from lodestar.sources.tables import SCHEMAS, read_table
 from lodestar.streaming import keywords, stateful
 from lodestar.streaming.runner import run_to_end
+from lodestar.streaming.topics import publish, read_topic
 
 
 def test_keywords_are_reread_each_batch(spark, scratch):
@@ -55,3 +56,19 @@ def test_failure_stream_matches_batch(spark, sf001, scratch):
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0
     assert want.where(F.col("login_at") < F.lit(last)).exceptAll(got).count() == 0
+
+
+def test_a_batch_published_again_adds_nothing(spark, scratch):
+    batches = [[(f"k{i % 7}", f"m{i}", i) for i in range(60)], [(f"k{i % 9}", f"m{i}", i) for i in range(60, 100)]]
+    for n in (0, 1, 1):
+        rows = spark.createDataFrame(batches[n], "word string, text string, at long")
+        publish(rows, scratch + "/topic", n, "word", "text", ["at"], F.floor(F.col("at") / 10), partitions=3)
+    found = {}
+    for r in read_topic(spark, scratch + "/topic").orderBy("msg_offset").collect():
+        found.setdefault(r.kafka_partition, []).append((r.msg_offset, r.msg_key, int(r.value[1:])))
+    assert sum(map(len, found.values())) == 100
+    for messages in found.values():
+        assert [m[0] for m in messages] == list(range(len(messages)))
+        assert [m[2] for m in messages] == sorted(m[2] for m in messages)
+    keys = [{m[1] for m in messages} for messages in found.values()]
+    assert len(set().union(*keys)) == sum(map(len, keys))
