@@ -349,4 +349,6 @@ def test_odd_rows_survive_near_duplicates(spark, odd):
     got = simhash.near_duplicates(odd)
     assert got.count() == odd.count() and got.where("component_id is null").count() == 1
     kept = simhash.first_of_each_group(odd)
-    assert kept.groupBy("doc_id").count().where("count > 1").isEmpty() and kept.where("doc_id is null").count() == 1
+    # One row for each group, also where different texts share an id: blank ones, numbers, a word, a long text, A b, So it is, no id.
+    texts = [" ".join((r.text or "").split()) for r in kept.collect()]
+    assert len(texts) == len(set(texts)) == 7 and {"", "123 *** 456", "word", "A b A b A b", "So it is.", "no id"} < set(texts)
