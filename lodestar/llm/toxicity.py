@@ -1,13 +1,13 @@
 """Toxic text found by compression distance between two zstandard dictionaries.
 
-One dictionary holds words typical of toxic documents, the other the ordinary words that look most like
-them. A text is cut into short windows, each compressed with both. Ordinary text gains nothing, or the
+One dictionary is trained on windows of toxic documents, the other on windows of ordinary ones. A text is cut into short windows, each compressed with both. Ordinary text gains nothing, or the
 same, from either dictionary; a window that the toxic one shortens more counts as evidence. Thresholds
 for windows and texts are calibrated on labelled documents that took no part in the dictionaries.
 """
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -24,10 +24,17 @@ from lodestar.llm.text import add_columns
 #: Shorter than what zstandard would entropy-code, so that lengths tell of matches alone.
 WINDOW = 62
 MATCH = 6
-#: A typical word stands behind this many different words in toxic text; in copies of one text it wouldn't.
+#: Ends both dictionaries and starts every window. Its match pays what a first match costs, so that one
+#: telling word is enough to show in the length.
+MARK = b"0123456789ABCDEF"
+#: A telling word stands behind this many different words in toxic text; in copies of one text it wouldn't.
 CONTEXTS = 8
 LIFT = 15
+#: Bytes that the trainer takes at once, and the most it may take in all. The ordinary dictionary is small:
+#: it only has to outweigh chance matches with the toxic one.
+SEGMENT = 200
 MAX_DICTIONARY = 32 << 10
+MAX_ORDINARY = 512
 THRESHOLD = 0.3
 
 #: Lower-case letters and bytes beyond ASCII stay, all other bytes become spaces.
@@ -51,8 +58,21 @@ def runs(word: bytes) -> set[bytes]:
     return {word[i:i + MATCH] for i in range(len(word) - MATCH + 1)}
 
 
+def trained(samples: list[bytes], size: int) -> bytes:
+    """A zstandard dictionary trained on ``samples``; too few to train on are its content themselves."""
+    random.Random(0).shuffle(samples)  # the trainer picks one segment from each stretch of its samples
+    try:
+        return zstandard.train_dictionary(size, samples, k=SEGMENT, d=MATCH).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(sorted(set(samples)))[-size:]
+
+
 def dictionaries(texts: list[bytes], toxic: list[bool]) -> tuple[bytes, bytes]:
-    """(toxic, ordinary) dictionary contents of one length, the most useful words at the end."""
+    """(toxic, ordinary) dictionaries of one length, each trained on short windows of its own texts.
+
+    Most of a toxic text is ordinary, so its windows are the words that toxic texts have far more often.
+    Those of ordinary texts are the words that partly match them.
+    """
     seen = {True: Counter(), False: Counter()}
     before: dict[bytes, set[bytes]] = defaultdict(set)
     for text, bad in zip(texts, toxic):
@@ -62,17 +82,13 @@ def dictionaries(texts: list[bytes], toxic: list[bool]) -> tuple[bytes, bytes]:
             for a, b in zip(words, words[1:]):
                 before[b].add(a)
     lift = LIFT * max(1, sum(toxic)) / max(1, len(toxic) - sum(toxic))
-    typical = sorted((w for w, n in seen[True].items() if len(before[w]) >= CONTEXTS and n >= lift * (seen[False][w] + 1)),
-                     key=lambda w: (len(before[w]), w))
-    wanted = set().union(*(runs(b" %b " % w) for w in typical))
-    alike: list[bytes] = []
-    for word, _ in sorted(seen[False].items(), key=lambda x: (-x[1], x[0])):
-        if found := runs(b" %b " % word) & wanted:
-            wanted -= found
-            alike.append(word)
-    contents = [(b" " + b" ".join(words) + b" ")[-MAX_DICTIONARY:] for words in (typical, alike[::-1])]
+    telling = {w for w, n in seen[True].items() if len(before[w]) >= CONTEXTS and n >= lift * (seen[False][w] + 1)}
+    shared = set().union(*(runs(b" %b " % w) for w in telling))
+    alike = {w for w in seen[False] if not shared.isdisjoint(runs(b" %b " % w))}
+    samples = [[b" %b " % w for w in sorted(words) for _ in range(seen[bad][w])] for bad, words in ((True, telling), (False, alike))]
+    contents = trained(samples[0], MAX_DICTIONARY), trained(samples[1], MAX_ORDINARY)
     size = max(64, *map(len, contents))
-    return contents[0].rjust(size, b"~"), contents[1].rjust(size, b"~")
+    return contents[0].rjust(size, b"~") + MARK, contents[1].rjust(size, b"~") + MARK
 
 
 @dataclass
@@ -93,7 +109,7 @@ class ToxicityModel:
             self._pair = [zstandard.ZstdCompressor(compression_params=options, dict_data=zstandard.ZstdCompressionDict(
                 x, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress for x in (self.ordinary, self.toxic)]
         ordinary, toxic = self._pair
-        return np.array([len(ordinary(w)) - len(toxic(w)) for w in windows(text)], np.int64)
+        return np.array([len(ordinary(MARK + w)) - len(toxic(MARK + w)) for w in windows(text)], np.int64)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "_pair"}
