@@ -8,9 +8,8 @@ the quadratic part of the work is done for half the pairs only.
 Scale notes: pair expansion is a self-join of per-user item sets on the user; a user with
 very many items is a skewed join key, which ``split_join`` spreads over several tasks.
 Per-item counts are joined without a hint so AQE can broadcast them when they are small at run
-time. Recommendation scoring joins per-(user, item) preference sums with similarities on the
-item and aggregates by (user, item); the anti-join with already-rated pairs then reuses that
-aggregate's hash partitioning.
+time. Recommendation scoring is a product of two sparse matrices, preferences by user and item and
+similarities by item and item, which is added up in blocks before it is shuffled.
 """
 
 from __future__ import annotations
@@ -19,9 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.lookup import enrich_lookup
+from lodestar.operators.products import multiply
 from lodestar.operators.skew import split_join
 
-# Rows that a single user or item makes in one task, when pairs are expanded and when they are scored.
+# Pairs that a single user makes in one task when they are expanded.
 PAIRS_PER_TASK = 20_000_000
 
 
@@ -158,30 +158,29 @@ def all_similarities(prefs: DataFrame) -> DataFrame:
     return mirror_pairs(upper, ["cooccurrence", "cosine", "euclidean"])
 
 
-def recommend(sim: DataFrame, prefs: DataFrame) -> DataFrame:
+def recommend(sim: DataFrame, prefs: DataFrame, items: int | None = None) -> DataFrame:
     """(userid, itemid, pref): sum over the user's preference rows of pref * sim(i, j), for items
     j the user has no row for. Null similarities add nothing; scores are not normalised."""
-    scored = score_items(sim.where(F.col("similarity").isNotNull()), prefs, ["similarity"])
-    return scored.where(F.col("similarity").isNotNull()).withColumnRenamed("similarity", "pref")
+    scored = score_items(sim.where(F.col("similarity").isNotNull()), prefs, ["similarity"], items)
+    return scored.withColumnRenamed("similarity", "pref")
 
 
-def score_items(sim: DataFrame, prefs: DataFrame, measures: list[str]) -> DataFrame:
+def score_items(sim: DataFrame, prefs: DataFrame, measures: list[str], items: int | None = None) -> DataFrame:
     """(userid, itemid, *measures): the score of every item the user has no row for, by each similarity in
-    ``measures``; null where all of the similarities that would add to it are."""
+    ``measures``. A score is null where all of the similarities that would add to it are; a row has one score at least.
+
+    ``items`` is the number of different items in ``sim``, if they aren't those of ``prefs``.
+    """
     user_item = prefs.groupBy("userid", "itemid").agg(F.sum("pref").alias("r"))
-    edges = sim.select(F.col("item_i").alias("itemid"), F.col("item_j"), *measures)
-    # An item makes a row for each of its users and neighbours; it has fewer neighbours than there are items.
-    items = prefs.select("itemid").distinct().count()
-    pairs = user_item.groupBy("itemid").agg((F.count(F.lit(1)) * items).alias("pairs"))
-    terms = split_join(user_item, edges, "itemid", pairs, PAIRS_PER_TASK).select(
-        "userid", F.col("item_j").alias("itemid"), *((F.col("r") * F.col(m)).alias(m) for m in measures),
-        F.lit(False).alias("rated"))
-    # Rated pairs join the same aggregation as markers, so excluding them costs no extra join
-    # over the (large) stream of terms.
+    there = prefs.agg(F.count_distinct("userid").alias("users"), F.count_distinct("itemid").alias("items")).first()
+    terms = multiply(user_item.select(F.col("userid").alias("row"), F.col("itemid").alias("shared"), F.col("r").alias("weight")),
+                     sim.select(F.col("item_i").alias("shared"), F.col("item_j").alias("column"), *measures),
+                     measures, there.users, there.items, items or there.items)
+    # Rated pairs join the same aggregation as markers, so excluding them costs no extra join.
     marks = user_item.select("userid", "itemid", *(F.lit(None).cast("double").alias(m) for m in measures),
                              F.lit(True).alias("rated"))
-    scored = terms.unionByName(marks).groupBy("userid", "itemid").agg(
-        *(F.sum(m).alias(m) for m in measures), F.max("rated").alias("rated"))
+    scored = terms.withColumnsRenamed({"row": "userid", "column": "itemid"}).withColumn("rated", F.lit(False)).unionByName(marks)
+    scored = scored.groupBy("userid", "itemid").agg(*(F.sum(m).alias(m) for m in measures), F.max("rated").alias("rated"))
     return scored.where(~F.col("rated")).drop("rated")
 
 
