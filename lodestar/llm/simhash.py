@@ -77,7 +77,8 @@ def near_fingerprints(fps: DataFrame, max_bits: int = 3) -> DataFrame:
     looked_up = (filed.select(F.col("fp").alias("dst"), "part", "value", F.explode(bits).alias("bit"))
                  .where("bit < 0 OR (shiftrightunsigned(value, bit) & 1) = 1")
                  .selectExpr("dst", "part", "bit", "IF(bit < 0, value, value ^ shiftleft(1L, bit)) AS value"))
-    return (filed.withColumnRenamed("fp", "src").join(looked_up, ["part", "value"])
+    # The lookups are many times the fingerprints whose size the planner knows, so they must never be broadcast.
+    return (filed.withColumnRenamed("fp", "src").hint("merge").join(looked_up, ["part", "value"])
             .where("bit_count(src ^ dst) <= %d AND (bit >= 0 OR src < dst)" % max_bits)
             .select("src", "dst"))
 

@@ -75,6 +75,12 @@ def test_every_near_fingerprint_is_found(spark, bits):
     assert {frozenset((r.src, r.dst)) for r in links} == want
 
 
+def test_fingerprint_lookups_are_not_broadcast(spark, capsys):
+    few = spark.createDataFrame([(i,) for i in range(10)], "fp long")
+    simhash.near_fingerprints(few).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_packing_is_an_exact_round_trip(spark, odd):
     folder = os.environ["TOKENIZER_DIR"]
     own = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
