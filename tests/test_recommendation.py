@@ -93,3 +93,13 @@ def test_daily_partition_replaces_only_its_day(spark, sf0001, scratch):
     again = jobs.daily_recommendation_partition(spark, sf0001, table_path=path).count()
     assert first == again
     assert spark.read.parquet(path).where(F.col("ds") == 20181024).count() == 1
+
+
+def test_pairs_and_scores_are_summed_before_they_are_shuffled(spark, small_prefs, capsys):
+    prefs = small_prefs.checkpoint()
+    rec.cooccurrence_similarity(prefs).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan.split("Exchange")[0] and "item_i" not in "".join(plan.split("Exchange")[1:])
+    listed = spark.createDataFrame([(10, 20, 0.5)], "item_i long, item_j long, similarity double")
+    rec.recommend(listed, prefs).explain()
+    assert "Exchange" not in capsys.readouterr().out.split("FlatMapCoGroups")[0]
