@@ -103,3 +103,19 @@ def test_pairs_and_scores_are_summed_before_they_are_shuffled(spark, small_prefs
     listed = spark.createDataFrame([(10, 20, 0.5)], "item_i long, item_j long, similarity double")
     rec.recommend(listed, prefs).explain()
     assert "Exchange" not in capsys.readouterr().out.split("FlatMapCoGroups")[0]
+
+
+def test_titles_are_attached_without_shuffling_recommendations(spark, small_prefs, capsys):
+    prefs = small_prefs.checkpoint()
+    listed = spark.createDataFrame([(10, 20, 0.5), (10, 30, 0.25)], "item_i long, item_j long, similarity double")
+    movies = spark.createDataFrame([(20, "Made up", None), (99, "Unseen", "Drama")], "movie_id long, title string, genres string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # a catalogue too large to be broadcast
+    try:
+        titled = rec.recommend_titled(listed, prefs, movies, ["title", "genres"])
+        titled.explain()
+        assert "Exchange" not in capsys.readouterr().out.split("FlatMapCoGroups")[0]
+        found = {(r.userid, r.itemid, r.title, r.genres, r.pref) for r in titled.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {(1, 30, "", "", 1.25), (3, 20, "Made up", "", 0.5), (3, 30, "", "", 0.25)}
