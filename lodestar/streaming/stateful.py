@@ -12,10 +12,11 @@ Running counts keep one number per key and number each micro-batch's rows in ord
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -100,13 +101,15 @@ def hold_and_release_stream(alerts: DataFrame, size: str = "5 minutes", delay: s
         _alert_window_fn, ALERT_OUTPUT, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-_HELD = "n bigint, offsets array<bigint>, times array<bigint>"
+#: Words share the state of a window in so many parts, as a call of Python for each word costs far more than its few alerts.
+PARTS = 8
+_HELD = "words array<string>, seen array<bigint>, held array<string>, offsets array<bigint>, times array<bigint>"
 _RELEASED = "feed_offset bigint, word string, event_us bigint, window_us bigint, flag int"
 
 
 def _release(key, batches, state):
-    """Number one word's new alerts of a window; emit those at or over the threshold and all they release."""
-    word, window_us, end_ms = key
+    """Number each word's new alerts of a window; emit those at or over the threshold and all they release."""
+    _, window_us, end_ms = key
     if state.hasTimedOut:
         state.remove()
         return
@@ -114,23 +117,30 @@ def _release(key, batches, state):
     watermark = state.getCurrentWatermarkMs()
     if end_ms <= watermark and not state.exists:
         return  # the window's earlier alerts are forgotten, so a position can't be told
-    seen, offsets, times = state.get if state.exists else (0, [], [])
-    n = np.arange(seen + 1, seen + len(rows) + 1)
+    words, seen, held, offsets, times = map(list, state.get) if state.exists else ([], [], [], [], [])
+    codes, names = pd.factorize(np.array([*words, *held, *rows["word"]], dtype=object))
+    known, waiting, word = np.split(codes, [len(words), len(words) + len(held)])
+    total = np.zeros(len(names), np.int64)
+    total[known] = seen
+    n = total[word] + pd.Series(word).groupby(word).cumcount().to_numpy() + 1
+    total += np.bincount(word, minlength=len(names))
     threshold = rows["threshold"].to_numpy(dtype="float64", na_value=np.nan)
     flag = np.select([n < threshold, n == threshold, n > threshold], [0, 1, 2], -1)
-    offset, us = rows["feed_offset"].to_numpy("int64"), rows["event_us"].to_numpy("int64")
-    reached = np.flatnonzero(flag == 1)
-    last = reached[-1] if len(reached) else -1
-    held = (flag == 0) & (np.arange(len(rows)) > last)
-    now = (flag >= 0) & ~held
-    before = (list(offsets), list(times))
-    freed = before if len(reached) else ([], [])
-    kept = ([], []) if len(reached) else before
-    state.update((int(n[-1]), [*kept[0], *offset[held].tolist()], [*kept[1], *us[held].tolist()]))
+    reached, last = np.flatnonzero(flag == 1), np.full(len(names), -1)
+    np.maximum.at(last, word[reached], reached)
+    hold = (flag == 0) & (np.arange(len(rows)) > last[word])
+    now, freed = (flag >= 0) & ~hold, last[waiting] >= 0
+    before = waiting, np.array(offsets, np.int64), np.array(times, np.int64)
+    new = word, rows["feed_offset"].to_numpy("int64"), rows["event_us"].to_numpy("int64")
+    kept, out = ([np.concatenate([x[i], y[j]]) for x, y in zip(before, new)] for i, j in ((~freed, hold), (freed, now)))
+    state.update((names.tolist(), total.tolist(), names[kept[0]].tolist(), kept[1].tolist(), kept[2].tolist()))
     state.setTimeoutTimestamp(int(max(end_ms, watermark + 1)))
-    yield pd.DataFrame({"feed_offset": [*freed[0], *offset[now].tolist()], "word": word,
-                        "event_us": [*freed[1], *us[now].tolist()], "window_us": window_us,
-                        "flag": [*[0] * len(freed[0]), *flag[now].tolist()]})
+    yield pd.DataFrame({"feed_offset": out[1], "word": names[out[0]], "event_us": out[2], "window_us": window_us,
+                        "flag": np.concatenate([np.zeros(freed.sum(), np.int64), flag[now]])})
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("word"), F.lit(PARTS))
 
 
 def release_alerts(alerts: DataFrame, size: str = "5 minutes", delay: str = "70 minutes") -> DataFrame:
@@ -145,7 +155,7 @@ def release_alerts(alerts: DataFrame, size: str = "5 minutes", delay: str = "70
     once = alerts.withWatermark("arrived_at", delay).dropDuplicates(["feed_offset", "arrived_at"])
     rows = once.select("feed_offset", "arrived_at", "word", "threshold", F.unix_micros("event_time").alias("event_us"),
                        F.unix_micros(window.start).alias("window_us"), F.unix_millis(window.end).alias("end_ms"))
-    released = rows.groupBy("word", "window_us", "end_ms").applyInPandasWithState(
+    released = rows.withColumn("part", _part()).groupBy("part", "window_us", "end_ms").applyInPandasWithState(
         _release, _RELEASED, _HELD, "append", GroupStateTimeout.EventTimeTimeout)
     return released.select("feed_offset", "word", F.timestamp_micros("event_us").alias("event_time"),
                            F.timestamp_micros("window_us").alias("window_start"), "flag")
@@ -153,21 +163,25 @@ def release_alerts(alerts: DataFrame, size: str = "5 minutes", delay: str = "70
 
 def _early_totals(every: int):
     def count(key, batches, state):
-        """Add a word's new alerts to its window's total; report each multiple of ``every``, and the total at the end."""
-        word, window_us, end_ms = key
-        seen = state.get[0] if state.exists else 0
+        """Add new alerts to their words' totals in a window; report each multiple of ``every``, and the totals at the end."""
+        _, window_us, end_ms = key
+        totals = dict(zip(*state.get)) if state.exists else {}
         if state.hasTimedOut:
             state.remove()
-            yield pd.DataFrame({"word": [word], "window_us": [window_us], "final": [True], "total": [seen]})
+            yield pd.DataFrame({"word": [*totals], "window_us": window_us, "final": True, "total": [*totals.values()]})
             return
         watermark = state.getCurrentWatermarkMs()
-        total = seen + sum(len(batch) for batch in batches)
-        if not word or (end_ms <= watermark and not state.exists):
-            return  # a heartbeat, or a window that has been reported and forgotten
-        state.update((total,))
+        new = Counter(word for batch in batches for word in batch["word"] if word)
+        if not state.exists and (not new or end_ms <= watermark):
+            return  # heartbeats, or a window that has been reported and forgotten
+        reached = []
+        for word, n in new.items():
+            seen = totals.get(word, 0)
+            totals[word] = seen + n
+            reached += [(word, total) for total in range(seen - seen % every + every, seen + n + 1, every)]
+        state.update(([*totals], [*totals.values()]))
         state.setTimeoutTimestamp(int(max(end_ms, watermark + 1)))
-        reached = list(range(seen - seen % every + every, total + 1, every))
-        yield pd.DataFrame({"word": word, "window_us": window_us, "final": False, "total": reached})
+        yield pd.DataFrame({"word": [w for w, _ in reached], "window_us": window_us, "final": False, "total": [t for _, t in reached]})
     return count
 
 
@@ -181,8 +195,9 @@ def early_totals(alerts: DataFrame, every: int = 10, size: str = "5 minutes", de
     window = F.window("event_time", size)
     once = alerts.withWatermark("arrived_at", delay).dropDuplicates(["feed_offset", "arrived_at"])
     rows = once.select("arrived_at", "word", F.unix_micros(window.start).alias("window_us"), F.unix_millis(window.end).alias("end_ms"))
-    totals = rows.groupBy("word", "window_us", "end_ms").applyInPandasWithState(
-        _early_totals(every), "word string, window_us bigint, final boolean, total bigint", "seen bigint", "append",
+    totals = rows.withColumn("part", _part()).groupBy("part", "window_us", "end_ms").applyInPandasWithState(
+        _early_totals(every), "word string, window_us bigint, final boolean, total bigint",
+        "words array<string>, seen array<bigint>", "append",
         GroupStateTimeout.EventTimeTimeout)
     return totals.select("word", F.timestamp_micros("window_us").alias("window_start"), "final", "total")
 

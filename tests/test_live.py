@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.graph import influence
 from lodestar.plans import cells, documents, graphs, live, recommendation
 from lodestar.sources.tables import read_table
+from lodestar.streaming import stateful
 from tests.oracle import assert_same
 
 STREAMS = ["keyword_hits_stream", "live_word_ranking", "live_daily_users", "live_login_rules"]
@@ -85,6 +86,22 @@ def test_alerts_are_held_across_batches_and_restarts(spark, sf001, scratch):
     assert released > 100
 
 
+def test_words_of_a_window_share_their_state(spark, scratch):
+    # Made-up alerts: three of each of 40 words in one window, the second of which reaches the threshold.
+    rows = [(3 * i + k, f"w{i}") for i in range(40) for k in range(3)]
+    at = F.timestamp_seconds(F.lit(1772409600) + F.col("feed_offset") % 3)
+    spark.createDataFrame(rows, "feed_offset long, word string").select(
+        "feed_offset", "word", at.alias("arrived_at"), at.alias("event_time"), F.lit(2).alias("threshold")).write.parquet(f"{scratch}/in")
+    feed = spark.readStream.schema(spark.read.parquet(f"{scratch}/in").schema).parquet(f"{scratch}/in")
+    query = (stateful.release_alerts(feed).writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    held = [o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if "dedup" not in o["operatorName"].lower()]
+    assert 0 < max(held) <= stateful.PARTS
+    found = {(r.feed_offset, r.word, r.flag) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert found == {(offset, word, offset % 3) for offset, word in rows}
+
+
 def test_influence_solves_its_equations(spark, sf0001):
     links = read_table(spark, sf0001, "links")
     edges = {(r.src, r.dst) for r in links.collect() if r.src != r.dst}
