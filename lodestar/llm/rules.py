@@ -6,20 +6,24 @@ is unlike them; how few is too few is calibrated on labelled documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.samples import labelled_sample
+from lodestar.llm.samples import known_labels
 from lodestar.llm.text import IS_SPACE, STARTS_CHAR, add_columns, mix, owners, span_hashes, starts_of, sums, word_hashes
+from lodestar.session import stored
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 UPPER = np.isin(np.arange(256), np.arange(65, 91))
 LETTER = UPPER | np.isin(np.arange(256), np.arange(97, 123))
 RUN = 8
+#: Trees of a forest, and the documents each of them grows from.
+TREES, TREE_ROWS = 100, 256
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 OTHERS = ["n_distinct_words", "n_upper", "n_letters", "n_lines"]
 STATISTICS = ", ".join(f"{c} bigint" for c in COUNTS + OTHERS)
@@ -82,17 +86,24 @@ def base_failed(columns: list[np.ndarray]) -> np.ndarray:
 
 
 class IsolationForest:
-    """Trees of random splits; ``score`` nears 1 for rows that few splits set apart and is under 0.5 for usual ones."""
+    """Trees of random splits; ``score`` nears 1 for rows that few splits set apart and is under 0.5 for usual ones.
 
-    def __init__(self, rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 5) -> None:
+    Each tree grows from a few rows of its own, drawn from all ``rows``, or given in ``drawn``.
+    """
+
+    def __init__(self, rows: np.ndarray | None = None, trees: int = TREES, sample: int = TREE_ROWS, seed: int = 5,
+                 drawn: list[np.ndarray] | None = None) -> None:
         rng = np.random.default_rng(seed)
-        self.depth = int(np.ceil(np.log2(max(2, min(sample, len(rows))))))
+        if drawn is None:
+            drawn = [rows[rng.choice(len(rows), min(sample, len(rows)), replace=False)] for _ in range(trees)]
+        trees, most = len(drawn), max(map(len, drawn))
+        self.depth = int(np.ceil(np.log2(max(2, most))))
         size = 2 << self.depth
         self.feature, self.split = np.zeros((trees, size), np.int64), np.full((trees, size), np.inf)
         self.length = np.zeros((trees, size))
         for t in range(trees):
-            self._grow(t, 1, 0, rows[rng.choice(len(rows), min(sample, len(rows)), replace=False)], rng)
-        self.usual = self._rest(min(sample, len(rows)))
+            self._grow(t, 1, 0, drawn[t], rng)
+        self.usual = self._rest(most)
 
     @staticmethod
     def _rest(n: int) -> float:
@@ -133,28 +144,63 @@ class QualityRules:
         return self.forest.score(features(columns)) if self.forest else np.zeros(len(columns[0]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20000) -> QualityRules:
-    """A forest of the good ones among up to about ``max_rows`` labelled documents that pass the fixed limits.
+def fit(docs: DataFrame, labels: DataFrame) -> QualityRules:
+    """A forest of the good ones among all labelled documents that pass the fixed limits.
 
-    The threshold is where most of the labelled documents are judged right. Without a good document all pass.
+    Each tree draws its few documents from all good ones. The threshold is where most of all the labelled documents
+    are judged right. Without a good document all pass.
     """
-    sample = labelled_sample(docs, labels, "quality", 3, 1, max_rows)
-    measured = add_columns(sample, ["doc_id", "label"], STATISTICS, lambda _, data, at: [pa.array(c) for c in statistics(data, at)])
-    table = measured.toArrow().sort_by("doc_id")
-    columns = [table[c].to_numpy() for c in COUNTS + OTHERS]
-    passed = ~base_failed(columns)
-    columns, good = [c[passed] for c in columns], table["label"].to_numpy()[passed] == 1
-    if not good.any():
+    measured = add_columns(docs, ["doc_id"], STATISTICS, lambda _, data, at: [pa.array(c) for c in statistics(data, at)])
+    known = measured.join(known_labels(labels, "quality", 3, 1), "doc_id")
+    passed = stored(known.where("n_words >= 20 AND 100 * n_repeat_words <= 30 * n_words"), "statistics")
+    good = passed.where("label = 1")
+    n = good.count()
+    if not n:
         return QualityRules()
-    rows = features(columns)
-    model = QualityRules(IsolationForest(rows[good]))
-    scores = model.forest.score(rows)
-    order = np.argsort(scores, kind="stable")
-    right = np.cumsum(np.where(good[order], 1, -1))  # good ones kept less bad ones kept
-    model.threshold = float(scores[order][len(right) - 1 - int(right[::-1].argmax())])
+    model = QualityRules(IsolationForest(drawn=_drawn(good, n)))
+    model.threshold = _best_threshold(_anomalies(passed, model))
     return model
 
 
+def _drawn(good: DataFrame, n: int) -> list[np.ndarray]:
+    """The features of ``TREE_ROWS`` random documents for each tree, or of all if there are fewer."""
+    order = F.xxhash64("doc_id", "tree")
+    chance = min(1.0, 1.5 * TREE_ROWS / n)  # enough of them for every tree; the first in random order are taken
+    found = good.select("*", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).withColumn("order", order)
+    if chance < 1:
+        found = found.where(F.col("order") < int((2 * chance - 1) * (1 << 63)))
+    table = found.toArrow().sort_by([("tree", "ascending"), ("order", "ascending"), ("doc_id", "ascending")])
+    rows, tree = features([table[c].to_numpy() for c in COUNTS + OTHERS]), table["tree"].to_numpy()
+    ends = np.searchsorted(tree, np.arange(TREES + 1))
+    return [rows[a:min(b, a + TREE_ROWS)] for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _anomalies(measured: DataFrame, model: QualityRules) -> DataFrame:
+    """(anomaly, label) of documents whose statistics are known."""
+    shared = measured.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anomaly = shared.value.anomaly([batch.column(c).to_numpy() for c in COUNTS + OTHERS])
+            yield pa.RecordBatch.from_arrays([pa.array(anomaly), batch.column("label")], ["anomaly", "label"])
+
+    return measured.select("label", *COUNTS, *OTHERS).mapInArrow(run, "anomaly double, label int")
+
+
+def _best_threshold(scored: DataFrame, slices: int = 4096) -> float:
+    """The largest anomaly up to which the good documents outnumber all others by most.
+
+    Anomalies lie between 0 and 1. They are counted up in slices, of which only the sums and the best places are collected.
+    """
+    net = scored.groupBy("anomaly").agg(F.sum(F.when(F.col("label") == 1, 1).otherwise(-1)).alias("net"))
+    cut = net.withColumn("slice", F.floor(F.col("anomaly") * slices))
+    so_far = F.sum("net").over(Window.partitionBy("slice").orderBy("anomaly"))
+    best = cut.withColumn("ahead", so_far).groupBy("slice").agg(
+        F.sum("net").alias("net"), F.max(F.struct("ahead", "anomaly")).alias("best")).orderBy("slice").collect()
+    before = np.cumsum([0, *(r.net for r in best)])
+    return max((int(b) + r.best.ahead, r.best.anomaly) for b, r in zip(before, best))[1]
+
+
 def judge(docs: DataFrame, model: QualityRules) -> DataFrame:
     """(doc_id, statistics, base_failed, anomaly, kept) of the whole ``text`` of every row.
 

@@ -17,6 +17,12 @@ def sampled(share: Column | float) -> Column:
     return F.pmod(h, F.lit(1 << 20)) + F.pmod(F.shiftright(h, 20), F.lit(1 << 32)) / float(1 << 32) < share * float(1 << 20)
 
 
+def known_labels(labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
+    """(doc_id, label) of each labelled id outside the held-out fold; of several labels of an id the smallest counts."""
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & (fold(folds) != held_out))
+    return known.select("doc_id", F.col(label).cast("int").alias("label")).groupBy("doc_id").agg(F.min("label").alias("label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int,
                     max_rows: int) -> DataFrame:
     """(doc_id, text, label) of up to about ``max_rows`` labelled documents outside the held-out fold.
@@ -25,8 +31,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     an id the smallest counts. Only the chosen ids,
     whose number the bound limits, are broadcast, and texts are read for them alone.
     """
-    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & (fold(folds) != held_out))
-    known = known.select("doc_id", F.col(label).cast("int").alias("label")).groupBy("doc_id").agg(F.min("label").alias("label"))
+    known = known_labels(labels, label, folds, held_out)
     share = min(1.0, max_rows / max(1, known.count()))
     chosen = known.where(sampled(share))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

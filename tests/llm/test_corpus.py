@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lodestar.llm import (context_model, decontamination, extraction, language, packing, quality, rules, sharding, simhash,
@@ -248,6 +249,23 @@ def test_isolation_forest_sets_outliers_apart():
     assert forest.score(usual + 8).min() > np.quantile(forest.score(usual), 0.95)
 
 
+def test_threshold_comes_from_all_labelled_documents(spark):
+    rng = np.random.default_rng(3)
+    scores, good = rng.integers(0, 5000, 30000) / 5000, rng.random(30000) < 0.8  # many equal scores
+    good &= scores < 0.7
+    rows = spark.createDataFrame(list(zip(scores.tolist(), good.astype(int).tolist())), "anomaly double, label int")
+    ahead = {s: n for s, n in zip(np.sort(scores).tolist(), np.cumsum(np.where(good[np.argsort(scores)], 1, -1)).tolist())}
+    assert rules._best_threshold(rows, 64) == max(ahead, key=lambda s: (ahead[s], s))
+
+
+def test_trees_draw_from_all_good_documents(spark):
+    ids = spark.range(30000).select(F.col("id").alias("doc_id"), *(F.col("id").alias(c) for c in rules.COUNTS + rules.OTHERS))
+    drawn = rules._drawn(ids, 30000)
+    assert [len(rows) for rows in drawn] == [rules.TREE_ROWS] * rules.TREES
+    seen = {float(x) for rows in drawn for x in rows[:, 0]}
+    assert len(seen) > 15000 and np.log1p(29900) < max(seen)  # a share of one bounded sample would repeat itself
+
+
 def test_context_tree_is_a_distribution_and_nears_the_sources_entropy(spark, odd):
     rng = random.Random(11)
     docs = frame(spark, [" ".join(words(rng, 60)) for _ in range(300)])
