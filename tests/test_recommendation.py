@@ -119,3 +119,14 @@ def test_titles_are_attached_without_shuffling_recommendations(spark, small_pref
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert found == {(1, 30, "", "", 1.25), (3, 20, "Made up", "", 0.5), (3, 30, "", "", 0.25)}
+
+
+@pytest.mark.parametrize("name", ["item_recommendations_cosine"])
+def test_all_recommendations_stay_where_they_are_made(spark, sf0001, capsys, name):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # a catalogue too large to be broadcast
+    try:
+        getattr(jobs, name)(spark, sf0001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange" not in capsys.readouterr().out.split("FlatMapCoGroups")[0]
