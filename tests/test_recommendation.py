@@ -121,7 +121,7 @@ def test_titles_are_attached_without_shuffling_recommendations(spark, small_pref
     assert found == {(1, 30, "", "", 1.25), (3, 20, "Made up", "", 0.5), (3, 30, "", "", 0.25)}
 
 
-@pytest.mark.parametrize("name", ["item_recommendations_cosine"])
+@pytest.mark.parametrize("name", ["item_recommendations_cosine", "item_recommendations_euclidean"])
 def test_all_recommendations_stay_where_they_are_made(spark, sf0001, capsys, name):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # a catalogue too large to be broadcast
