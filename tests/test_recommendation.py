@@ -130,3 +130,20 @@ def test_all_recommendations_stay_where_they_are_made(spark, sf0001, capsys, nam
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "Exchange" not in capsys.readouterr().out.split("FlatMapCoGroups")[0]
+
+
+@pytest.mark.parametrize("job", [rec.cooccurrence_similarity])
+def test_pairs_of_single_users_are_never_rows(small_prefs, capsys, job):
+    job(small_prefs.checkpoint()).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapGroupsInArrow" in plan and "explode(left" not in plan and "explode(right" not in plan
+
+
+def test_nearest_pairs_hold_all_nearest_neighbours(spark, sf0001, monkeypatch):
+    for name, size in (("PAIRS_PER_TASK", 50), ("SMALL_BLOCK_ROWS", 100)):
+        monkeypatch.setattr(rec, name, size)
+    prefs = jobs._prefs(spark, sf0001)
+    every, near = rec.cooccurrence_similarity(prefs).checkpoint(), rec.cooccurrence_similarity(prefs, nearest=2).checkpoint()
+    assert near.count() == near.distinct().count() < every.count()
+    a, b = (set(rec.top_neighbours(x, 2).collect()) for x in (every, near))
+    assert a == b
