@@ -147,3 +147,10 @@ def test_nearest_pairs_hold_all_nearest_neighbours(spark, sf0001, monkeypatch):
     assert near.count() == near.distinct().count() < every.count()
     a, b = (set(rec.top_neighbours(x, 2).collect()) for x in (every, near))
     assert a == b
+
+
+def test_entries_are_packed_before_they_are_copied(spark, small_prefs, capsys):
+    listed = spark.createDataFrame([(10, 20, 0.5)], "item_i long, item_j long, similarity double")
+    rec.recommend(listed, small_prefs.checkpoint()).explain()
+    users = capsys.readouterr().out.split("FlatMapCoGroups")[1].split("explode(")[1]
+    assert "collect_list" in users
