@@ -132,7 +132,8 @@ def test_all_recommendations_stay_where_they_are_made(spark, sf0001, capsys, nam
     assert "Exchange" not in capsys.readouterr().out.split("FlatMapCoGroups")[0]
 
 
-@pytest.mark.parametrize("job", [rec.cooccurrence_similarity, rec.association_rules, rec.cosine_similarity])
+@pytest.mark.parametrize("job", [rec.cooccurrence_similarity, rec.association_rules, rec.cosine_similarity,
+                                 rec.euclidean_similarity])
 def test_pairs_of_single_users_are_never_rows(small_prefs, capsys, job):
     job(small_prefs.checkpoint()).explain()
     plan = capsys.readouterr().out
