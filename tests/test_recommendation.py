@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +157,11 @@ def test_entries_are_packed_before_they_are_copied(spark, small_prefs, capsys):
     rec.recommend(listed, small_prefs.checkpoint()).explain()
     users = capsys.readouterr().out.split("FlatMapCoGroups")[1].split("explode(")[1]
     assert "collect_list" in users
+
+
+@pytest.mark.parametrize("job", [rec.association_rules])
+def test_orders_of_pairs_come_in_runs(spark, job):
+    prefs = spark.createDataFrame([(1, item, 1.0 + item % 3) for item in range(40)], "userid long, itemid long, pref double")
+    found = [(r.item_i, r.item_j) for r in job(prefs).collect()]
+    assert sorted(found) == [(i, j) for i in range(40) for j in range(40) if i != j]
+    assert sum(a == b[::-1] for a, b in pairwise(found)) <= 1
