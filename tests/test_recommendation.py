@@ -159,7 +159,8 @@ def test_entries_are_packed_before_they_are_copied(spark, small_prefs, capsys):
     assert "collect_list" in users
 
 
-@pytest.mark.parametrize("job", [rec.association_rules, rec.cooccurrence_similarity])
+@pytest.mark.parametrize("job", [rec.association_rules, rec.cooccurrence_similarity, rec.cosine_similarity,
+                                 rec.euclidean_similarity])
 def test_orders_of_pairs_come_in_runs(spark, job):
     prefs = spark.createDataFrame([(1, item, 1.0 + item % 3) for item in range(40)], "userid long, itemid long, pref double")
     found = [(r.item_i, r.item_j) for r in job(prefs).collect()]
