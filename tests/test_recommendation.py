@@ -166,3 +166,16 @@ def test_orders_of_pairs_come_in_runs(spark, job):
     found = [(r.item_i, r.item_j) for r in job(prefs).collect()]
     assert sorted(found) == [(i, j) for i in range(40) for j in range(40) if i != j]
     assert sum(a == b[::-1] for a, b in pairwise(found)) <= 1
+
+
+def test_preview_goes_on_until_it_has_enough_rows(spark, scratch, monkeypatch):
+    # Made-up ratings: the lowest user has nothing in common with others, the next two have a few rows each.
+    ratings = [(1, 1, 4.0), (2, 2, 3.0), (3, 3, 5.0)] + [(4, m, 2.0) for m in range(2, 16)] + [(None, 2, 1.0)]
+    spark.createDataFrame(ratings, "user_id long, movie_id long, rating double").selectExpr(
+        "*", "timestamp'2026-03-02' AS rated_at").write.parquet(f"{scratch}/ratings.parquet")
+    spark.createDataFrame([(2, "Made up", "Drama")], "movie_id long, title string, genres string").write.parquet(f"{scratch}/movies.parquet")
+    scored, recommend = [], rec.recommend
+    monkeypatch.setattr(rec, "recommend", lambda sim, prefs, *args: scored.append(prefs) or recommend(sim, prefs, *args))
+    found = jobs.recommendation_preview(spark, scratch).collect()
+    assert [(r["rank"], r.userid) for r in found] == [(k + 1, 2 if k < 13 else 3) for k in range(20)]
+    assert [p.select("userid").distinct().count() for p in scored] == [1, 4]
