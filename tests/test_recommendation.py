@@ -179,3 +179,10 @@ def test_preview_goes_on_until_it_has_enough_rows(spark, scratch, monkeypatch):
     found = jobs.recommendation_preview(spark, scratch).collect()
     assert [(r["rank"], r.userid) for r in found] == [(k + 1, 2 if k < 13 else 3) for k in range(20)]
     assert [p.select("userid").distinct().count() for p in scored] == [1, 4]
+
+
+def test_similarities_are_packed_before_they_are_shuffled(spark, small_prefs, capsys):
+    prefs = small_prefs.checkpoint()
+    rec.recommend(rec.euclidean_similarity(prefs), prefs).explain()
+    sides = capsys.readouterr().out.split("FlatMapCoGroups")[1].split("Exchange hashpartitioning(__block")
+    assert "MapInArrow pack(" in sides[2].split("Exchange")[0]
